@@ -98,3 +98,22 @@ def running_sum(df: DataFrame, keys: Sequence[str], time_col: str, order_cols: S
     offsets = totals.select(*keys, _B, F.coalesce(F.sum("_bucket_sum").over(wk), F.lit(0)).alias("_offset"))
     joined = b.join(offsets, [*keys, _B])
     return joined.withColumn(out, F.col("_offset") + F.col("_local_sum")).select(*df.columns, out)
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> DataFrame:
+    """Add ``out``: the 1-based position of each row in one global order.
+
+    The rows are range-partitioned and sorted (a distributed sort), the sorted layout is
+    checkpointed so that it is fixed, and each row's position is its partition's offset
+    (from per-partition counts, one small row per partition) plus its place within the
+    partition. No step moves all rows into one task.
+    """
+    s = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+         .withColumn("_mid", F.monotonically_increasing_id()))
+    s = s.checkpoint(eager=True)
+    counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    ranked = s.join(F.broadcast(offsets), "_pid")
+    pos = F.col("_off") + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)) + 1
+    return ranked.withColumn(out, pos.cast("bigint")).drop("_pid", "_mid", "_off")
