@@ -18,11 +18,9 @@ def unpack_entries(c: str | Column, entry_sep: str = "|", kv_sep: str = "=") ->
         F.filter(parts, lambda p: F.size(p) == 2),
         lambda p: F.struct(p[0].alias("key"), p[1].alias("value")),
     )
-    return F.filter(
-        pairs,
-        lambda e, i: ~F.exists(F.slice(pairs, i + 2, F.greatest(F.size(pairs) - i - 1, F.lit(0))),
-                               lambda x: x["key"] == e["key"]),
-    )
+    empty = F.array().cast("array<struct<key:string,value:string>>")
+    return F.aggregate(pairs, empty,
+                       lambda acc, e: F.concat(F.filter(acc, lambda x: x["key"] != e["key"]), F.array(e)))
 
 
 def unpack_fields(c: str | Column, entry_sep: str = "|", kv_sep: str = "=") -> Column:

@@ -17,7 +17,7 @@ def col_of(c: str | Column) -> Column:
 def is_blank(c: str | Column) -> Column:
     """True for null, empty or white-space-only text."""
     c = col_of(c)
-    return c.isNull() | (F.regexp_replace(c, r"^\s+|\s+$", "") == "")
+    return c.isNull() | c.rlike(r"^\s*$")
 
 
 def blank_to(c: str | Column, default: str = "unknown") -> Column:

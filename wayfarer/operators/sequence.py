@@ -82,8 +82,8 @@ def following(df: DataFrame, keys: Sequence[str], time_col: str, order_cols: Seq
 def previous_value(df: DataFrame, keys: Sequence[str], time_col: str, order_cols: Sequence[str],
                    value_col: str, out: str, bucket: str = "hour") -> DataFrame:
     """Add ``out``: ``value_col`` of the previous row of the same key in order (null on the first)."""
-    prev = following(df, keys, time_col, order_cols, value_col, 1, out="_prev", reverse=True, bucket=bucket)
-    return prev.withColumn(out, F.try_element_at("_prev", F.lit(1))).drop("_prev")
+    prev = following(df, keys, time_col, order_cols, value_col, 1, out="_prev_values", reverse=True, bucket=bucket)
+    return prev.withColumn(out, F.try_element_at("_prev_values", F.lit(1))).drop("_prev_values")
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], time_col: str, order_cols: Sequence[str],
