@@ -29,7 +29,7 @@ def merge_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 MERGE_CELLS_SQL = """
-select row_key, family, qualifier, arg_max(ts, (ts, mutation_id)) as ts, arg_max(value, (ts, mutation_id)) as value
+select row_key, family, qualifier, arg_max(ts, (ts, mutation_id)) as ts, arg_max_null(value, (ts, mutation_id)) as value
 from (select distinct * from cell_log where op = 'put') group by all
 """
 
@@ -59,7 +59,7 @@ def publish_posts(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 PUBLISH_POSTS_SQL = """
 select actor || '_' || ts_ms as post_id, arg_max(actor, activity_id) as author, arg_max(ts_ms, activity_id) as ts_ms,
-       arg_max(content, activity_id) as content
+       arg_max_null(content, activity_id) as content
 from blog_activity where kind = 'post' group by 1
 """
 
