@@ -41,16 +41,22 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Jobs never fall back to a machine-local folder: on a cluster such a folder is not
-    visible to other executors and is lost with them.
+    On a cluster the setting is required: a machine-local folder is not visible to other
+    executors and is lost with them. Only a local-mode session without the setting gets
+    a fresh temporary folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (for example on HDFS or S3)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder (for example on HDFS or S3)"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="wayfarer-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
