@@ -20,6 +20,8 @@ from wayfarer.operators.sequence import following, ordered_concat, previous_valu
 
 PASS_COLUMNS = ["date", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id", "area_id"]
 PASS_ORDER = ["action_time", "monitor_id", "camera_id"]
+# Total order of passes: PASS_ORDER, then the remaining columns (nulls first) for ties.
+PASS_TOTAL_ORDER = PASS_ORDER + ["date", "road_id", "speed", "area_id"]
 
 # Flow levels of a road by its pass count: above 170, 161-170, 151-160, and the rest.
 FLOW_LEVELS = [(170, "A LEVEL"), (160, "B LEVEL"), (150, "C LEVEL")]
@@ -270,7 +272,7 @@ def pass_time_keys(passes: DataFrame) -> DataFrame:
                           minute_key("action_time").alias("minute_key"), five_minute_key("action_time").alias("five_min_key"))
     with_car = keyed.where(F.col("car").isNotNull())
     no_car = keyed.where(F.col("car").isNull()).withColumn("secs_since_prev", F.lit(None).cast("bigint"))
-    prev = previous_value(with_car, ["car"], "action_time", PASS_ORDER, "action_time", "_prev_time")
+    prev = previous_value(with_car, ["car"], "action_time", PASS_TOTAL_ORDER, "action_time", "_prev_time")
     prev = prev.withColumn("secs_since_prev", F.unix_seconds("action_time") - F.unix_seconds("_prev_time")).drop("_prev_time")
     return prev.unionByName(no_car)
 

@@ -238,7 +238,7 @@ def car_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 CAR_TRACKS_SQL = """
-select car, arg_max(date, (action_time, monitor_id, camera_id)) as date,
+select car, arg_max(date, (action_time, monitor_id, camera_id, date)) as date,
        string_agg(monitor_id, ',' order by action_time, monitor_id, camera_id) as track
 from road_passes where car is not null group by car
 """
@@ -282,7 +282,8 @@ select date, monitor_id, camera_id, car, action_time, speed, road_id, area_id,
   strftime(u, '%Y-%m-%d_%H') as date_hour, strftime(u, '%Y%m%d') as day_key, strftime(u, '%Y%m%d%H%M') as minute_key,
   strftime(u, '%Y%m%d%H') || lpad((minute(u) - minute(u) % 5)::varchar, 2, '0') as five_min_key,
   case when car is null then null else
-    floor(epoch(action_time))::bigint - floor(epoch(lag(action_time) over (partition by car order by action_time, monitor_id, camera_id)))::bigint
+    floor(epoch(action_time))::bigint - floor(epoch(lag(action_time) over (partition by car order by action_time, monitor_id, camera_id, date, road_id,
+      speed nulls first, area_id nulls first)))::bigint
   end as secs_since_prev
 from p
 """
