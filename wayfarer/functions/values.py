@@ -14,10 +14,19 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters trimmed from text: space, tab, newline, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
+def strip(c: str | Column) -> Column:
+    """Text without white space at either end."""
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
+
+
 def is_blank(c: str | Column) -> Column:
     """True for null, empty or white-space-only text."""
     c = col_of(c)
-    return c.isNull() | c.rlike(r"^\s*$")
+    return c.isNull() | (strip(c) == "")
 
 
 def blank_to(c: str | Column, default: str = "unknown") -> Column:

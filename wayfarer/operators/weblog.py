@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wayfarer.functions.network import ip_to_number, number_to_ip
 from wayfarer.functions.region import place_parts
 from wayfarer.functions.useragent import browser_of, os_of
-from wayfarer.functions.values import DECIMAL_2, EPOCH_SECONDS, WHOLE_NUMBER, blank_to_null, is_blank
+from wayfarer.functions.values import DECIMAL_2, EPOCH_SECONDS, WHOLE_NUMBER, is_blank, strip
+from wayfarer.operators.joins import broadcast_if_bounded
 from wayfarer.operators.sequence import previous_value, running_sum
 
 FIELD_SEP = r"\^A"
@@ -27,7 +28,7 @@ ROW_KEY_MOD = 100000000
 
 
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return strip(c)
 
 
 def split_access_lines(lines: DataFrame) -> DataFrame:
@@ -64,8 +65,7 @@ def with_decoded_query(df: DataFrame, query: str = "query", out: str = "params")
     Pieces are split on ``&``; a piece needs ``=``; the key is not decoded, the value is
     URL-decoded as UTF-8. Undecodable values, blank keys and blank values are skipped, the
     last valid piece of a repeated key wins, and the server's own field names are dropped.
-    The last-wins step is a fold whose lambda reads only its accumulator, so the decoded
-    pairs are computed once per evaluation of the map.
+    The decoded pairs are projected once before the last-wins step reads them.
     """
     pieces = F.filter(F.split(F.col(query), "&", -1), lambda p: F.instr(p, "=") > 0)
     pairs = F.transform(pieces, lambda p: F.struct(
@@ -73,13 +73,21 @@ def with_decoded_query(df: DataFrame, query: str = "query", out: str = "params")
         F.try_url_decode(p.substr(F.instr(p, "=") + 1, F.length(p))).alias("v")))
     valid = F.filter(pairs, lambda e: e["v"].isNotNull() & ~is_blank(e["k"]) & ~is_blank(e["v"])
                      & ~e["k"].isin(*SERVER_FIELDS))
-    return df.withColumn(out, F.map_from_entries(last_wins(valid)))
+    staged = df.withColumn("_pairs", valid)
+    return staged.withColumn(out, last_wins_map(F.col("_pairs"))).drop("_pairs")
 
 
-def last_wins(entries: Column) -> Column:
-    """Keep the last entry of each key of an ``array<struct<k, v>>`` (a fold over the array)."""
+def last_wins_map(entries: Column) -> Column:
+    """``array<struct<k, v>>`` as a map in which the last entry of a repeated key wins.
+
+    Lines without a repeated key take the entries as they are; only the others go
+    through a fold that keeps the last entry of each key.
+    """
+    keys = F.transform(entries, lambda e: e["k"])
     empty = F.array().cast("array<struct<k:string,v:string>>")
-    return F.aggregate(entries, empty, lambda acc, e: F.concat(F.filter(acc, lambda x: x["k"] != e["k"]), F.array(e)))
+    folded = F.aggregate(entries, empty, lambda acc, e: F.concat(F.filter(acc, lambda x: x["k"] != e["k"]), F.array(e)))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(entries), F.map_from_entries(entries)).otherwise(
+        F.map_from_entries(folded))
 
 
 def decode_params(parsed: DataFrame) -> DataFrame:
@@ -87,13 +95,34 @@ def decode_params(parsed: DataFrame) -> DataFrame:
     return with_decoded_query(parsed)
 
 
+def param_value(query: str | Column, key: str) -> Column:
+    """The decoded value of one parameter by the rules of :func:`with_decoded_query`.
+
+    Only the pieces of that key are decoded, which is far cheaper than the whole map.
+    """
+    q = F.col(query) if isinstance(query, str) else query
+    prefix = key + "="
+    pieces = F.filter(F.split(q, "&", -1), lambda p: p.startswith(prefix))
+    values = F.filter(F.transform(pieces, lambda p: F.try_url_decode(p.substr(F.lit(len(prefix) + 1), F.length(p)))),
+                      lambda v: v.isNotNull() & ~is_blank(v))
+    return F.try_element_at(values, F.lit(-1))
+
+
+def event_name(query: str | Column) -> Column:
+    return param_value(query, "en")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``status``: ``unparsed``, ``unknown_event`` or ``valid``, and its params."""
-    s = with_decoded_query(split_access_lines(lines))
-    en = F.element_at("params", F.lit("en"))
+    """Every line with ``status``: ``unparsed``, ``unknown_event`` or ``valid``, and its params.
+
+    The status needs only the event name, so it is computed from the ``en`` pieces alone;
+    a filter on it then never has to evaluate the full parameter map.
+    """
+    s = split_access_lines(lines)
+    en = event_name("query")
     status = (F.when(~F.col("parsed"), "unparsed")
               .when(en.isNull() | ~en.isin(*EVENT_NAMES), "unknown_event").otherwise("valid"))
-    return s.withColumn("status", status)
+    return with_decoded_query(s.withColumn("status", status))
 
 
 def status_counts(classified: DataFrame) -> DataFrame:
@@ -107,21 +136,22 @@ def status_counts(classified: DataFrame) -> DataFrame:
                           "'valid', valid) as (status, lines)")
 
 
-def row_key(s_time: str | Column, params: str | Column) -> Column:
+def row_key(s_time: str | Column, query: str | Column) -> Column:
     """``<server ms>_<crc32(u_ud + u_mid + en) mod 10^8>``, blank parts skipped."""
-    p = F.col(params) if isinstance(params, str) else params
     st = F.col(s_time) if isinstance(s_time, str) else s_time
-    parts = [blank_to_null(F.element_at(p, F.lit(k))) for k in ("u_ud", "u_mid", "en")]
+    parts = [param_value(query, k) for k in ("u_ud", "u_mid", "en")]
     crc = F.crc32(F.encode(F.concat_ws("", *parts), "UTF-8")) % ROW_KEY_MOD
     return F.concat(F.unix_millis(st).cast("string"), F.lit("_"), crc.cast("string"))
 
 
 def key_events(valid: DataFrame, group: list[str] = ()) -> DataFrame:
-    """One row per row key: of lines sharing it, the one with the greatest trimmed text."""
-    keyed = valid.withColumn("row_key", row_key("s_time", "params"))
-    best = keyed.groupBy(*group, "row_key").agg(F.max_by(F.struct(*[c for c in keyed.columns if c not in (*group, "row_key")]),
-                                                         F.col("_trimmed")).alias("r"))
-    return best.select(*group, "row_key", "r.*")
+    """One row per row key: of the lines sharing it, the greatest trimmed text (``_trimmed``).
+
+    Only the key and the line text cross the shuffle; fields are parsed again from the
+    winning lines afterwards.
+    """
+    keyed = valid.select(*group, row_key("s_time", "query").alias("row_key"), "_trimmed")
+    return keyed.groupBy(*group, "row_key").agg(F.max("_trimmed").alias("_trimmed"))
 
 
 def ip_ranges_bucketed(ranges: DataFrame, bits: int = 16) -> DataFrame:
@@ -137,8 +167,10 @@ def locate_numbers(numbers: DataFrame, ranges: DataFrame, number_col: str = "ip_
 
     A bare ``between`` join would be a nested loop; joining on the ``bits``-wide bucket
     first turns it into an equi-join, and the ``between`` then filters the candidates.
+    The bucketed ranges are broadcast when a row count check shows they are small, so
+    the numbers are not shuffled; otherwise both sides are shuffled on the bucket.
     """
-    b = ip_ranges_bucketed(ranges.select("ip_start", "ip_end", *columns), bits)
+    b = broadcast_if_bounded(ip_ranges_bucketed(ranges.select("ip_start", "ip_end", *columns), bits))
     n = numbers.withColumn("_bucket", F.shiftright(F.col(number_col), bits))
     cond = [n["_bucket"] == b["_bucket"], n[number_col] >= b["ip_start"], n[number_col] <= b["ip_end"]]
     return n.join(b, cond, "left").drop(b["_bucket"]).drop(n["_bucket"]).drop("ip_end")
@@ -215,16 +247,22 @@ def event_columns(keyed: DataFrame, group: list[str] = ()) -> DataFrame:
                         F.element_at("params", F.lit("b_iev")).alias("b_iev"))
 
 
-def run_log_etl(lines: DataFrame, ranges: DataFrame, day_col: str = "log_day", bits: int = 16) -> DataFrame:
-    """Raw lines of one or more day folders to stored events, one row per (day, row_key).
+def classified_columns(classified: DataFrame) -> DataFrame:
+    """The columns of classified lines worth staging (the parameter map is derived later)."""
+    return classified.select("log_day", "value", "_trimmed", "parsed", "ip", "s_time", "host", "query", "status")
+
 
-    Parse, decode, validate, key and collapse within each day; locate the address and
-    split its place; derive browser and OS and drop the raw user agent. The range table
-    is joined on address buckets, so the events are not shuffled by address.
+def events_from_classified(classified: DataFrame, ranges: DataFrame, day_col: str = "log_day", bits: int = 16) -> DataFrame:
+    """Stored events from classified lines: one row per (day, row_key) of the valid lines.
+
+    Keys and collapses within each day, parses the winning lines' parameters, locates the
+    address and splits its place, derives browser and OS and drops the raw user agent.
+    The range table is joined on address buckets, so the events are not shuffled by address.
     """
-    valid = classify_lines(lines).where(F.col("status") == "valid").withColumn("day", F.to_date(day_col))
-    keyed = key_events(valid.select("day", "ip", "s_time", "params", "_trimmed"), ["day"])
-    events = enrich_user_agent(event_columns(keyed, ["day"])).drop("b_iev")
+    valid = classified.where(F.col("status") == "valid").withColumn("day", F.to_date(day_col))
+    winners = key_events(valid.select("day", "s_time", "query", "_trimmed"), ["day"])
+    reparsed = with_decoded_query(split_access_lines(winners.select("day", "row_key", F.col("_trimmed").alias("value"))))
+    events = enrich_user_agent(event_columns(reparsed, ["day"])).drop("b_iev")
     regions = normalize_region(ranges)
     places = ranges.select("ip_start", "ip_end").join(regions, "ip_start")
     numbered = events.withColumn("_n", ip_to_number("ip"))
@@ -233,3 +271,8 @@ def run_log_etl(lines: DataFrame, ranges: DataFrame, day_col: str = "log_day", b
     return out.select("row_key", "day", "ip", "s_time", *[c for c in EVENT_PARAMS], "kv",
                       *[F.coalesce(c, unknown).alias(c) for c in ("country", "province", "city")],
                       "browser", "browser_v", "os", "os_v")
+
+
+def run_log_etl(lines: DataFrame, ranges: DataFrame, day_col: str = "log_day", bits: int = 16) -> DataFrame:
+    """Raw lines of one or more day folders to stored events, one row per (day, row_key)."""
+    return events_from_classified(classify_lines(lines), ranges, day_col, bits)

@@ -63,7 +63,7 @@ def validate_events(spark: SparkSession, root: str, out: str | None = None) -> D
 def key_events(spark: SparkSession, root: str) -> DataFrame:
     """Row keys of valid events; events sharing a key collapse to the greatest line."""
     valid = W.classify_lines(_beacons(spark, root)).where(F.col("status") == "valid")
-    keyed = W.key_events(valid.select("s_time", "params", "_trimmed"))
+    keyed = W.key_events(valid.select("s_time", "query", "_trimmed"))
     return keyed.select("row_key", F.col("_trimmed").alias("value"))
 
 
@@ -183,15 +183,21 @@ where en = 'e_pv' and s_time >= timestamptz '2026-03-10 00:00:00+00' and s_time
 def beacon_log_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every day folder of raw lines into the stored event table, partitioned by day.
 
-    Days are replaced by dynamic partition overwrite, so re-running a day leaves the
-    table unchanged. Line counts by status are kept beside the table.
+    The lines are parsed and classified once into a staging table in the run folder;
+    the event table, the line counts and the rejected lines are all built from it. Days
+    are replaced by dynamic partition overwrite, so re-running a day leaves the table
+    unchanged.
     """
     lines = _beacons(spark, root)
     path = out or run_folder(spark, "beacon_log_etl")
-    events = W.run_log_etl(lines, read_table(spark, root, "ip_ranges"))
+    W.classified_columns(W.classify_lines(lines)).write.mode("overwrite").parquet(f"{path}/staged_lines")
+    staged = spark.read.parquet(f"{path}/staged_lines")
+    events = W.events_from_classified(staged, read_table(spark, root, "ip_ranges"))
     (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
      .parquet(f"{path}/event_log"))
-    W.status_counts(W.classify_lines(lines)).write.mode("overwrite").parquet(f"{path}/line_counts")
+    W.status_counts(staged).write.mode("overwrite").parquet(f"{path}/line_counts")
+    staged.where(F.col("status") != "valid").select("log_day", "value", "status").write.mode("overwrite").parquet(
+        f"{path}/rejected_lines")
     stored = spark.read.parquet(f"{path}/event_log")
     return stored.select("row_key", "day", "ip", "s_time", "en", "pl", "u_ud", "u_mid", "u_sd", "c_time", "p_url",
                          "p_ref", "tt", "oid", "cua", "ca", "ac", "country", "province", "city", "browser",
