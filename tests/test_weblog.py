@@ -62,10 +62,9 @@ def test_validate_counts_add_up(spark):
 
 
 def test_row_key_example(spark):
-    df = spark.createDataFrame([("2020-03-24 00:00:00",)], "t string").select(
-        F.to_timestamp("t").alias("s_time"),
-        F.create_map(F.lit("u_ud"), F.lit("u1"), F.lit("u_mid"), F.lit("m1"), F.lit("en"), F.lit("e_l")).alias("params"))
-    assert df.select(W.row_key("s_time", "params").alias("k")).first().k == "1585008000000_61445601"
+    df = spark.createDataFrame([("2020-03-24 00:00:00", "en=e_l&u_mid=m1&u_ud=u1&pl=%20")], "t string, query string").select(
+        F.to_timestamp("t").alias("s_time"), "query")
+    assert df.select(W.row_key("s_time", "query").alias("k")).first().k == "1585008000000_61445601"
     assert zlib.crc32(b"u1m1e_l") % 100000000 == 61445601
 
 
