@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -282,32 +283,47 @@ def _load(spark: SparkSession, store: str, measures: DataFrame, dims: dict[str,
     snapshots.commit(spark, store, tables)
 
 
-def _platform_grain(events: DataFrame) -> DataFrame:
-    frames = [K.new_install_users(events), K.active_users(events), K.active_members(events), K.new_members(events),
-              K.session_stats(events)]
-    frames = [f.where(F.col("grain") == "platform").drop("grain", "browser", "browser_version") for f in frames]
-    return _join_measures(frames, ["day", "platform"], USER_MEASURES)
-
-
 USER_MEASURES = ["new_install_users", "active_users", "active_members", "new_members", "sessions", "sessions_length"]
 BROWSER_MEASURES = USER_MEASURES + ["pv"]
 
 
-def _browser_grain(events: DataFrame) -> DataFrame:
+def daily_measures(events: DataFrame) -> DataFrame:
+    """Every daily measure at both grains, one row per kpi_rollup group that has any (0 when absent)."""
     frames = [K.new_install_users(events), K.active_users(events), K.active_members(events), K.new_members(events),
-              K.session_stats(events)]
-    frames = [f.where(F.col("grain") == "browser").drop("grain") for f in frames] + [K.page_views(events)]
-    return _join_measures(frames, ["day", "platform", "browser", "browser_version"], BROWSER_MEASURES)
+              K.session_stats(events), K.page_views(events).withColumn("grain", F.lit("browser"))]
+    return _join_measures(frames, K.GROUP, BROWSER_MEASURES)
+
+
+def _staged_measures(spark: SparkSession, events: DataFrame, store: str) -> DataFrame:
+    path = f"{store}/_staging/{uuid.uuid4().hex}"
+    daily_measures(events).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _platform_rows(measures: DataFrame) -> DataFrame:
+    return measures.where(F.col("grain") == "platform").select("day", "platform", *USER_MEASURES)
+
+
+def _browser_rows(measures: DataFrame) -> DataFrame:
+    return measures.where(F.col("grain") == "browser").select("day", "platform", "browser", "browser_version",
+                                                              *BROWSER_MEASURES)
+
+
+_USER_DIMS = {"dimension_date": (["calendar"], ["day"]), "dimension_platform": (["platform_name"], ["platform"])}
+_BROWSER_DIMS = dict(_USER_DIMS, dimension_browser=(["browser_name", "browser_version"], ["browser", "browser_version"]))
 
 
 def daily_kpi_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Load the platform-grain user KPI table (and the browser-grain one) by dimension ids."""
+    """Load the platform-grain user KPI table and the browser-grain table by dimension ids.
+
+    The measures of both grains are computed once, staged, and split into the two loads.
+    """
     events = _events(spark, root)
     store = store or run_folder(spark, "kpi_store")
-    user = _platform_grain(events)
-    _load(spark, store, user, {"dimension_date": (["calendar"], ["day"]), "dimension_platform": (["platform_name"], ["platform"])},
-          "stats_user", USER_MEASURES)
-    daily_browser_kpi_load(spark, root, store)
+    measures = _staged_measures(spark, events, store)
+    user = _platform_rows(measures)
+    _load(spark, store, user, _USER_DIMS, "stats_user", USER_MEASURES)
+    _load(spark, store, _browser_rows(measures), _BROWSER_DIMS, "stats_device_browser", BROWSER_MEASURES)
     return user
 
 
@@ -315,11 +331,8 @@ def daily_browser_kpi_load(spark: SparkSession, root: str, store: str | None = N
     """Load the browser-grain KPI table, with page views, by dimension ids."""
     events = _events(spark, root)
     store = store or run_folder(spark, "kpi_store")
-    browser = _browser_grain(events)
-    _load(spark, store, browser, {"dimension_date": (["calendar"], ["day"]),
-                                  "dimension_platform": (["platform_name"], ["platform"]),
-                                  "dimension_browser": (["browser_name", "browser_version"], ["browser", "browser_version"])},
-          "stats_device_browser", BROWSER_MEASURES)
+    browser = _browser_rows(_staged_measures(spark, events, store))
+    _load(spark, store, browser, _BROWSER_DIMS, "stats_device_browser", BROWSER_MEASURES)
     return browser
 
 
@@ -347,3 +360,37 @@ def inbound_kpi_load(spark: SparkSession, root: str, store: str | None = None) -
                                "dimension_inbound": (["inbound_name"], ["inbound"])},
           "stats_inbound", ["active_users", "sessions", "bounce_sessions"])
     return rows
+
+
+def _measures_sql(keys: list[str], grain: str, measures: dict[str, str]) -> str:
+    """Full outer join of measure statements on the group keys, absent measures as 0."""
+    ctes = ", ".join(f"m{i} as (select * from ({sql}) where {'grain = ' + repr(grain) if 'grain' in sql_cols else 'true'})"
+                     for i, (sql, sql_cols) in enumerate(measures.values()))
+    keyset = " union ".join(f"select {', '.join(keys)} from m{i}" for i in range(len(measures)))
+    joins = " ".join(
+        f"left join m{i} on " + " and ".join(f"k.{c} is not distinct from m{i}.{c}" for c in keys)
+        for i in range(len(measures)))
+    cols = ", ".join(f"coalesce(m{i}.{name}, 0)::bigint as {name}" for i, name in enumerate(measures))
+    return f"with {ctes}, k as ({keyset}) select {', '.join('k.' + c for c in keys)}, {cols} from k {joins}"
+
+
+_USER_MEASURE_SQL = {"new_install_users": (NEW_INSTALL_USERS_SQL, "grain"), "active_users": (ACTIVE_USERS_SQL, "grain"),
+                     "active_members": (ACTIVE_MEMBERS_SQL, "grain"), "new_members": (NEW_MEMBERS_SQL, "grain")}
+
+DAILY_KPI_LOAD_SQL = _measures_sql(["day", "platform"], "platform", dict(
+    _USER_MEASURE_SQL, sessions=(SESSION_STATS_SQL, "grain"),
+    sessions_length=(SESSION_STATS_SQL, "grain")))
+
+DAILY_BROWSER_KPI_LOAD_SQL = _measures_sql(["day", "platform", "browser", "browser_version"], "browser", dict(
+    _USER_MEASURE_SQL, sessions=(SESSION_STATS_SQL, "grain"), sessions_length=(SESSION_STATS_SQL, "grain"),
+    pv=(PAGE_VIEWS_SQL, "")))
+
+HOURLY_KPI_LOAD_SQL = " union all ".join(
+    f"select day, platform, '{kpi}' as kpi, {', '.join(K.HOURS)} from ({sql})"
+    for kpi, sql in [("hourly_active_user", HOURLY_ACTIVE_USERS_SQL), ("hourly_sessions", HOURLY_SESSIONS_SQL),
+                     ("hourly_sessions_length", HOURLY_SESSION_LENGTH_SQL)])
+
+INBOUND_KPI_LOAD_SQL = f"""
+select s.day, s.platform, s.inbound, s.active_users, s.sessions, b.bounce_sessions
+from ({INBOUND_STATS_SQL}) s join ({INBOUND_BOUNCES_SQL}) b using (day, platform, inbound)
+"""
