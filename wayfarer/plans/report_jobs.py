@@ -45,31 +45,44 @@ def runnable(spark: SparkSession, root: str, task_type: str, task_id: int | None
     return rows
 
 
-def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames) if frames else empty.limit(0)
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
 def _stamp(df: DataFrame, task_id: int) -> DataFrame:
     return df.select(F.lit(task_id).cast("bigint").alias("task_id"), *df.columns)
 
 
+def _append_all(outputs: dict[str, list[DataFrame]], path: str) -> None:
+    """Append each output's task frames in one write, so all tasks run as one job per table."""
+    for name, frames in outputs.items():
+        if frames:
+            _union(frames).write.mode("append").parquet(f"{path}/{name}")
+
+
+def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return empty.limit(0)
+
+
 def monitor_flow_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None) -> DataFrame:
     """Checkpoint health totals per task, with the ranking, detail and speed tables appended."""
     use_utc(spark)
     passes, registry = read_table(spark, root, "road_passes"), read_table(spark, root, "monitor_cameras")
     path = out or run_folder(spark, "monitor_flow_report")
-    states = []
+    outputs = {"monitor_state": [], "topn_monitor_car_count": [], "topn_monitor_detail_info": [], "top10_speed_detail": []}
     for t in runnable(spark, root, "monitor_flow", task_id):
         p = T.passes_between(passes, t.start_date, t.end_date)
-        state = _stamp(T.monitor_state(T.monitor_health(p, registry)), t.task_id)
-        append_results(state, f"{path}/monitor_state")
         top = T.top_monitors(p, registry, t.top_num or DEFAULT_TOP_N)
-        append_results(top.select("monitor_id", "car_count"), f"{path}/topn_monitor_car_count", t.task_id)
-        append_results(T.top_monitor_details(p, top), f"{path}/topn_monitor_detail_info", t.task_id)
-        append_results(T.fastest_passes(p, T.top_speeding_monitors(p, 5), 10), f"{path}/top10_speed_detail", t.task_id)
-        states.append(state)
+        outputs["monitor_state"].append(_stamp(T.monitor_state(T.monitor_health(p, registry)), t.task_id))
+        outputs["topn_monitor_car_count"].append(_stamp(top.select("monitor_id", "car_count"), t.task_id))
+        outputs["topn_monitor_detail_info"].append(_stamp(T.top_monitor_details(p, top), t.task_id))
+        outputs["top10_speed_detail"].append(_stamp(T.fastest_passes(p, T.top_speeding_monitors(p, 5), 10), t.task_id))
+    _append_all(outputs, path)
     empty = _stamp(T.monitor_state(T.monitor_health(passes.limit(0), registry.limit(0))), 0)
-    return _union(states, empty)
+    return _read_or_empty(spark, f"{path}/monitor_state", empty)
 
 
 def area_top_roads_report(spark: SparkSession, root: str, table: str = "area_top3_road", out: str | None = None,
@@ -77,13 +90,12 @@ def area_top_roads_report(spark: SparkSession, root: str, table: str = "area_top
     """Top three roads per area for each task, saved over the named result table."""
     use_utc(spark)
     passes, areas = read_table(spark, root, "road_passes"), read_table(spark, root, "area_info")
-    frames = []
+    frames = [_stamp(T.area_top_roads(T.area_road_flow(passes.limit(0), areas), 3).drop("rank"), 0).limit(0)]
     for t in runnable(spark, root, "area_top3", task_id):
         flow = T.area_road_flow(T.passes_between(passes, t.start_date, t.end_date), areas)
         frames.append(_stamp(T.area_top_roads(flow, 3).drop("rank"), t.task_id))
-    result = _union(frames, _stamp(T.area_top_roads(T.area_road_flow(passes.limit(0), areas), 3).drop("rank"), 0))
     path = out or run_folder(spark, "area_top_roads_report")
-    result.write.mode("overwrite").option("path", f"{path}/{table}").saveAsTable(table)
+    _union(frames).write.mode("overwrite").option("path", f"{path}/{table}").saveAsTable(table)
     return spark.table(table)
 
 
@@ -92,13 +104,14 @@ def route_conversion_report(spark: SparkSession, root: str, out: str | None = No
     use_utc(spark)
     passes = read_table(spark, root, "road_passes")
     path = out or run_folder(spark, "route_conversion_report")
-    frames = []
+    outputs = {"monitor_convert_rate": []}
     for t in runnable(spark, root, "convert_rate", task_id):
         route = t.road_flow.split(",")
         rates = T.route_conversion(T.route_prefix_counts(T.passes_between(passes, t.start_date, t.end_date), route))
-        append_results(rates, f"{path}/monitor_convert_rate", t.task_id)
-        frames.append(_stamp(rates, t.task_id))
-    return _union(frames, _stamp(T.route_conversion(T.route_prefix_counts(passes.limit(0), ["x", "y"])), 0))
+        outputs["monitor_convert_rate"].append(_stamp(rates, t.task_id))
+    _append_all(outputs, path)
+    empty = _stamp(T.route_conversion(T.route_prefix_counts(passes.limit(0), ["x", "y"])), 0)
+    return _read_or_empty(spark, f"{path}/monitor_convert_rate", empty)
 
 
 def random_extract_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None) -> DataFrame:
@@ -106,18 +119,21 @@ def random_extract_report(spark: SparkSession, root: str, out: str | None = None
     use_utc(spark)
     passes = read_table(spark, root, "road_passes")
     path = out or run_folder(spark, "random_extract_report")
-    frames = []
-    for t in runnable(spark, root, "random_extract", task_id):
+    tasks = runnable(spark, root, "random_extract", task_id)
+    empty = _stamp(T.sample_cars(passes.limit(0), 1), 0)
+    _append_all({"random_extract_car": [
+        _stamp(T.sample_cars(T.passes_between(passes, t.start_date, t.end_date), t.extract_num, seed=t.task_id), t.task_id)
+        for t in tasks]}, path)
+    sampled = _read_or_empty(spark, f"{path}/random_extract_car", empty)
+    outputs = {"random_extract_car_detail_info": [], "car_track": []}
+    for t in tasks:
         p = T.passes_between(passes, t.start_date, t.end_date)
-        sample = T.sample_cars(p, t.extract_num, seed=t.task_id)
-        append_results(sample, f"{path}/random_extract_car", t.task_id)
-        sampled = spark.read.parquet(f"{path}/random_extract_car").where(F.col("task_id") == t.task_id)
-        details = T.sampled_car_details(p, sampled)
-        append_results(details, f"{path}/random_extract_car_detail_info", t.task_id)
-        append_results(T.car_tracks(p.join(F.broadcast(sampled.select("car").distinct()), "car", "left_semi")),
-                       f"{path}/car_track", t.task_id)
-        frames.append(sampled.select("task_id", "car", "date", "date_hour"))
-    return _union(frames, _stamp(T.sample_cars(passes.limit(0), 1), 0))
+        mine = sampled.where(F.col("task_id") == t.task_id).drop("task_id")
+        outputs["random_extract_car_detail_info"].append(_stamp(T.sampled_car_details(p, mine), t.task_id))
+        cars = F.broadcast(mine.select("car").distinct())
+        outputs["car_track"].append(_stamp(T.car_tracks(p.join(cars, "car", "left_semi")), t.task_id))
+    _append_all(outputs, path)
+    return sampled.select("task_id", "car", "date", "date_hour")
 
 
 def tasks_in_id_range(spark: SparkSession, root: str, lo: int = 3, hi: int = 9, parts: int = 4) -> DataFrame:
