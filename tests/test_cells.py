@@ -82,3 +82,14 @@ def test_merge_and_select(spark):
     assert [(r.ts, r.value) for r in merge_cells(log).collect()] in ([(5, "b"), (1, "c")], [(1, "c"), (5, "b")])
     sel = select_cells(apply_mutations(log), start="1001", stop="2100", family="info").collect()
     assert [(r.row_key, r.value) for r in sel] == [("1001", "b")]
+
+
+def test_delete_cells_exposes_previous_version(spark):
+    from wayfarer.operators.cells import delete_cells
+
+    cells = spark.createDataFrame([("r", "info", "q", 1, "a"), ("r", "info", "q", 2, "b"), ("s", "info", "q", 1, "c")],
+                                  "row_key string, family string, qualifier string, ts bigint, value string")
+    deletes = spark.createDataFrame([(1, "r", "info", "q", 0, "delete"), (2, "s", None, None, 0, "delete_row")],
+                                    "mutation_id bigint, row_key string, family string, qualifier string, ts bigint, op string")
+    got = [(r.row_key, r.ts, r.version, r.value) for r in delete_cells(cells, deletes).collect()]
+    assert got == [("r", 1, 1, "a")]

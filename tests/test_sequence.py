@@ -75,3 +75,25 @@ def test_global_rank_is_dense_positions(spark):
     assert [r["rank"] for r in ranked] == list(range(1, 5001))
     expect = sorted(((-(i * 7919 % 1000), i) for i in range(5000)))
     assert [r["id"] for r in ranked] == [i for _, i in expect]
+
+
+def test_with_metrics_counts_during_the_action(spark):
+    from wayfarer.operators.metrics import with_metrics
+
+    df, obs = with_metrics(spark.range(10), rows=F.count(F.lit(1)), total=F.sum("id"))
+    df.write.format("noop").mode("overwrite").save()
+    assert obs.get == {"rows": 10, "total": 45}
+
+
+def test_load_delimited_replaces_table(spark):
+    import pathlib
+    import tempfile
+
+    tmp_path = pathlib.Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    from wayfarer.sources.tables import load_delimited
+
+    src = tmp_path / "fruit.tsv"
+    src.write_text("1\tapple\tred\n2\tpear\n")
+    t = load_delimited(spark, str(src), "id string, name string, color string", "fruit_rows",
+                       location=str(tmp_path / "table"))
+    assert sorted(map(tuple, t.collect())) == [("1", "apple", "red"), ("2", "pear", None)]

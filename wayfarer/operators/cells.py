@@ -44,8 +44,8 @@ def apply_mutations(log: DataFrame, max_versions: int = 3) -> DataFrame:
     ops = log.where(F.col("op").isin("put", "delete"))
     ops = (ops.join(col_reset, CELL, "left").join(fam_reset, ["row_key", "family"], "left")
            .join(row_reset, ["row_key"], "left"))
-    cut = F.greatest(F.coalesce("_r1", F.lit(-1)), F.coalesce("_r2", F.lit(-1)), F.coalesce("_r3", F.lit(-1)))
-    ops = ops.where(F.col("mutation_id") > cut)
+    cut = F.greatest("_r1", "_r2", "_r3")
+    ops = ops.where(cut.isNull() | (F.col("mutation_id") > cut))
     per_cell = ops.groupBy(*CELL).agg(
         F.array_sort(F.collect_list(F.struct("mutation_id", "op", "ts", "value"))).alias("_ops"))
 
@@ -96,3 +96,16 @@ def put_cells(cells: DataFrame, puts: DataFrame, max_versions: int = 1) -> DataF
     w = Window.partitionBy(*CELL, "ts").orderBy(F.desc("_new"))
     dedup = both.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).drop("_k", "_new")
     return with_versions(dedup).where(F.col("version") <= max_versions)
+
+
+def delete_cells(cells: DataFrame, deletes: DataFrame, max_versions: int = 3) -> DataFrame:
+    """Apply deletes (``delete``, ``delete_column``, ``delete_family``, ``delete_row``) to a cell table.
+
+    The cells are taken as puts that happened before the deletes, so deleting the latest
+    version exposes the one before it.
+    """
+    base = cells.select(*CELL, "ts", "value").withColumn("op", F.lit("put"))
+    w = Window.orderBy(*CELL, "ts")
+    puts = base.withColumn("mutation_id", F.row_number().over(w).cast("bigint") - F.lit(1 << 62))
+    dels = deletes.select("mutation_id", *CELL, "ts", "op", F.lit(None).cast("string").alias("value"))
+    return apply_mutations(puts.unionByName(dels), max_versions)

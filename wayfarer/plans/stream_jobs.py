@@ -33,6 +33,13 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting: str = "e
                       F.col("timestamp").alias("arrival_time"))
 
 
+def line_stream(spark: SparkSession, source: str = "socket", **options: str) -> DataFrame:
+    """Text lines as a stream (column ``value``): from a socket (``host``, ``port``) or a text folder (``path``)."""
+    if source == "socket":
+        return spark.readStream.format("socket").options(**options).load()
+    return spark.readStream.text(options["path"])
+
+
 def record_stream(spark: SparkSession, folder: str, files: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Topic records landed as Parquet files in ``folder`` (those matching ``files``), as a stream."""
     return file_stream(spark, folder, RECORD_SCHEMA, files, max_files)

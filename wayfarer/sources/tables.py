@@ -28,3 +28,17 @@ def save_named_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
 
 def read_named_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
+
+
+def load_delimited(spark: SparkSession, path: str, schema: str, table: str, sep: str = "\t",
+                   location: str | None = None) -> DataFrame:
+    """Replace catalog table ``table`` with the rows of a delimited text file read with ``schema``.
+
+    Fields are not quoted and a short row gives nulls for its missing fields.
+    """
+    df = spark.read.schema(schema).option("sep", sep).option("quote", "\u0000").option("mode", "PERMISSIVE").csv(path)
+    writer = df.write.mode("overwrite")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(table)
+    return spark.table(table)
