@@ -97,3 +97,11 @@ def test_load_delimited_replaces_table(spark):
     t = load_delimited(spark, str(src), "id string, name string, color string", "fruit_rows",
                        location=str(tmp_path / "table"))
     assert sorted(map(tuple, t.collect())) == [("1", "apple", "red"), ("2", "pear", None)]
+
+
+def test_group_value_counts(spark):
+    from wayfarer.operators.traffic import group_value_counts
+
+    df = spark.createDataFrame([("a", "0002"), ("a", "0001=20"), ("a", "0002"), ("a", None), ("b", "0001=3")], "g string, v string")
+    got = {r.g: r.value_counts for r in group_value_counts(df, ["g"], "v").collect()}
+    assert got == {"a": "0001=20|0002=2", "b": "0001=3"}

@@ -108,6 +108,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> Da
     (from per-partition counts, one small row per partition) plus its place within the
     partition. No step moves all rows into one task.
     """
+    from wayfarer.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     s = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
          .withColumn("_mid", F.monotonically_increasing_id()))
     s = s.checkpoint(eager=True)

@@ -195,6 +195,21 @@ def area_road_flow(passes: DataFrame, areas: DataFrame, group: Sequence[str] = (
     )
 
 
+def group_value_counts(df: DataFrame, keys: Sequence[str], col: str, out: str = "value_counts") -> DataFrame:
+    """Per group, a ``value=n|value=n`` frequency table of ``col`` sorted by value.
+
+    A value written as ``id=n`` adds n to ``id``; any other value adds 1. Nulls are skipped.
+    Counts are summed per (group, value) before the small per-group join.
+    """
+    v = F.col(col)
+    has_n = v.rlike(r"^[^=]*=[0-9]+$")
+    item = F.when(has_n, F.substring_index(v, "=", 1)).otherwise(v)
+    n = F.when(has_n, F.substring_index(v, "=", -1).try_cast("bigint")).otherwise(F.lit(1))
+    sums = df.where(v.isNotNull()).groupBy(*keys, item.alias("_item")).agg(F.sum(n).alias("_n"))
+    return sums.groupBy(*keys).agg(
+        pack_entries(F.collect_list(F.struct(F.col("_item").alias("key"), F.col("_n").alias("value")))).alias(out))
+
+
 def flow_level(car_count) -> "F.Column":
     c = F.col(car_count) if isinstance(car_count, str) else car_count
     expr = None
