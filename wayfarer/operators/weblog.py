@@ -209,7 +209,10 @@ def typed_events(events: DataFrame) -> DataFrame:
     """Stored events with typed amount and duration and the tracker's payload validity rules."""
     amount = F.when(F.col("cua").rlike(DECIMAL_2), F.col("cua").try_cast("decimal(18,2)"))
     duration = F.when(F.col("du").rlike(WHOLE_NUMBER), F.col("du").try_cast("bigint"))
-    has = lambda c: ~is_blank(c)
+
+    def has(c: str) -> Column:
+        return ~is_blank(c)
+
     valid = (F.when(F.col("en") == "e_crt", has("oid") & has("cut") & has("pt") & amount.isNotNull())
              .when(F.col("en").isin("e_cs", "e_cr"), has("oid") & has("u_mid"))
              .when(F.col("en") == "e_e", has("ca") & has("ac") & (F.col("du").isNull() | duration.isNotNull()))

@@ -24,8 +24,12 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 _BLANK = "(({c}) is null or regexp_full_match({c}, '\\s*'))"
 
 
+def _bl(c: str) -> str:
+    return _BLANK.format(c=c)
+
+
 def _dims_cte(where: str = "true", cols: str = "*") -> str:
-    bl = lambda c: _BLANK.format(c=c)
+    bl = _bl
     return f"""
 b as (select {cols}, timezone('UTC', s_time)::date as day,
         case when {bl('pl')} then 'unknown' else pl end as _pl,

@@ -42,7 +42,7 @@ k as (select log_day, regexp_replace(f[1], '^\\s+|\\s+$', '', 'g') as ip, regexp
 """
 
 PARSE_ACCESS_LOG_SQL = "with " + _SPLIT_CTE + """
-select log_day, ip, make_timestamp((floor(secs::decimal(38,9) * 1000)::bigint) * 1000) as s_time, host,
+select log_day, ip, timezone('UTC', make_timestamp((floor(secs::decimal(38,9) * 1000)::bigint) * 1000)) as s_time, host,
        substr(q, strpos(q, '?') + 1) as query from k
 """
 
