@@ -32,9 +32,15 @@ def _expected(rows):
     return by
 
 
-def test_following_matches_brute_force(spark):
+import pytest
+
+SPLITS = [None, 50, 10_000]  # every key split, only the hot key split, no key split
+
+
+@pytest.mark.parametrize("hot_rows", SPLITS)
+def test_following_matches_brute_force(spark, hot_rows):
     rows = _rows()
-    got = following(_df(spark, rows), ["k"], "t", ["t", "id"], "v", 3, out="nxt").collect()
+    got = following(_df(spark, rows), ["k"], "t", ["t", "id"], "v", 3, out="nxt", hot_rows=hot_rows).collect()
     want = {}
     for k, rs in _expected(rows).items():
         for i, r in enumerate(rs):
@@ -44,11 +50,12 @@ def test_following_matches_brute_force(spark):
         assert g["nxt"] in want[(g["k"], g["t"], g["id"])]
 
 
-def test_previous_and_running_sum(spark):
+@pytest.mark.parametrize("hot_rows", SPLITS)
+def test_previous_and_running_sum(spark, hot_rows):
     rows = _rows(11)
     df = _df(spark, rows).withColumn("one", F.lit(1))
-    prev = previous_value(df, ["k"], "t", ["t", "id"], "id", "prev_id").collect()
-    run = running_sum(df, ["k"], "t", ["t", "id"], "one", "pos").collect()
+    prev = previous_value(df, ["k"], "t", ["t", "id"], "id", "prev_id", hot_rows=hot_rows).collect()
+    run = running_sum(df, ["k"], "t", ["t", "id"], "one", "pos", hot_rows=hot_rows).collect()
     exp = _expected(rows)
     prev_ok = {(r[0], r[3]): [None] for r in rows}
     pos_ok = {}
@@ -62,9 +69,11 @@ def test_previous_and_running_sum(spark):
         assert g["pos"] in pos_ok[(g["k"], g["id"])]
 
 
-def test_ordered_concat(spark):
+@pytest.mark.parametrize("hot_rows", SPLITS)
+def test_ordered_concat(spark, hot_rows):
     rows = _rows(3)
-    got = {r["k"]: r["text"] for r in ordered_concat(_df(spark, rows), ["k"], "t", ["t", "id"], F.col("v"), ",").collect()}
+    got = {r["k"]: r["text"] for r in ordered_concat(_df(spark, rows), ["k"], "t", ["t", "id"], F.col("v"), ",",
+                                                     hot_rows=hot_rows).collect()}
     for k, rs in _expected(rows).items():
         assert got[k] == ",".join(r[2] for r in rs)
 

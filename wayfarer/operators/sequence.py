@@ -1,11 +1,16 @@
 """Ordered work within a key (tracks, next and previous rows, running counts).
 
 A key such as a plate or a visitor can hold a large share of all rows, so no operator
-here puts a whole key into one task. Rows are first split by ``(key, time bucket)``,
-where the bucket is the time column truncated to an hour (or another unit) and so is
-monotone in the ordering. Each bucket is handled on its own, and the buckets of a key
-are then stitched together through small per-bucket summaries: ordered text pieces,
-the first rows of each bucket, or per-bucket totals.
+here puts a whole key into one task. Rows are split by ``(key, time bucket)``, where the
+bucket is the time column truncated to an hour (or another unit) and so is monotone in
+the ordering. Each bucket is handled on its own, and the buckets of a key are stitched
+together through small per-bucket summaries: ordered text pieces, the first rows of each
+bucket, or per-bucket totals.
+
+With ``hot_rows`` set, only keys with more than that many rows are split (found by one
+extra partial-aggregated count, the hot list broadcast after a size check) and every
+other key forms one bucket. That saves a shuffle when buckets hold many rows each, and
+costs a counting pass when they hold few.
 """
 
 from __future__ import annotations
@@ -16,15 +21,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_bucket"
+# Largest number of hot keys broadcast to the rows; a longer list is joined by shuffle.
+MAX_HOT_KEYS = 100_000
 
 
-def _with_bucket(df: DataFrame, time_col: str, bucket: str) -> DataFrame:
-    return df.withColumn(_B, F.date_trunc(bucket, F.col(time_col)))
+def _with_bucket(df: DataFrame, keys: Sequence[str], time_col: str, bucket: str, hot_rows: int | None) -> DataFrame:
+    """Add the bucket column: the truncated time for hot keys, a constant for the rest."""
+    split = F.date_trunc(bucket, F.col(time_col))
+    if hot_rows is None:
+        return df.withColumn(_B, split)
+    from wayfarer.operators.joins import broadcast_if_bounded
+
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+           .select(*keys, F.lit(True).alias("_hot")))
+    marked = df.join(broadcast_if_bounded(hot, MAX_HOT_KEYS), list(keys), "left")
+    return marked.withColumn(_B, F.when(F.col("_hot"), split).otherwise(F.timestamp_seconds(F.lit(0)))).drop("_hot")
 
 
 def ordered_concat(df: DataFrame, keys: Sequence[str], time_col: str, order_cols: Sequence[str],
                    text: Column, sep: str, out: str = "text", last: Sequence[str] = (),
-                   bucket: str = "hour") -> DataFrame:
+                   bucket: str = "hour", hot_rows: int | None = None) -> DataFrame:
     """Join ``text`` of each key's rows in (time_col, *order_cols) order into one string.
 
     Returns ``keys``, ``out`` and, for each column in ``last``, its value on the key's last
@@ -33,7 +49,7 @@ def ordered_concat(df: DataFrame, keys: Sequence[str], time_col: str, order_cols
     concatenation of its pieces.
     """
     order = [time_col, *[c for c in order_cols if c != time_col]]
-    b = _with_bucket(df, time_col, bucket)
+    b = _with_bucket(df, keys, time_col, bucket, hot_rows)
     sort_key = F.struct(*[F.col(c) for c in order], text.alias("_t"))
     last_key = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(c) for c in last])
     pieces = b.groupBy(*keys, _B).agg(
@@ -49,7 +65,7 @@ def ordered_concat(df: DataFrame, keys: Sequence[str], time_col: str, order_cols
 
 def following(df: DataFrame, keys: Sequence[str], time_col: str, order_cols: Sequence[str],
               value_col: str, k: int, out: str = "next_values", reverse: bool = False,
-              bucket: str = "hour") -> DataFrame:
+              bucket: str = "hour", hot_rows: int | None = None) -> DataFrame:
     """Add ``out``: the ``value_col`` of the next ``k`` rows of the same key, in order.
 
     With ``reverse=True`` the rows before are returned instead, nearest first. The array
@@ -57,7 +73,7 @@ def following(df: DataFrame, keys: Sequence[str], time_col: str, order_cols: Seq
     """
     order = [time_col, *[c for c in order_cols if c != time_col]]
     sort = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
-    b = _with_bucket(df, time_col, bucket)
+    b = _with_bucket(df, keys, time_col, bucket, hot_rows)
     w = Window.partitionBy(*keys, _B).orderBy(*sort)
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     b = (b.withColumn("_pos", F.row_number().over(w))
@@ -80,17 +96,18 @@ def following(df: DataFrame, keys: Sequence[str], time_col: str, order_cols: Seq
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], time_col: str, order_cols: Sequence[str],
-                   value_col: str, out: str, bucket: str = "hour") -> DataFrame:
+                   value_col: str, out: str, bucket: str = "hour", hot_rows: int | None = None) -> DataFrame:
     """Add ``out``: ``value_col`` of the previous row of the same key in order (null on the first)."""
-    prev = following(df, keys, time_col, order_cols, value_col, 1, out="_prev_values", reverse=True, bucket=bucket)
+    prev = following(df, keys, time_col, order_cols, value_col, 1, out="_prev_values", reverse=True, bucket=bucket,
+                     hot_rows=hot_rows)
     return prev.withColumn(out, F.try_element_at("_prev_values", F.lit(1))).drop("_prev_values")
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], time_col: str, order_cols: Sequence[str],
-                value_col: str, out: str, bucket: str = "hour") -> DataFrame:
+                value_col: str, out: str, bucket: str = "hour", hot_rows: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value_col`` over the key's rows up to and including this one."""
     order = [time_col, *[c for c in order_cols if c != time_col]]
-    b = _with_bucket(df, time_col, bucket)
+    b = _with_bucket(df, keys, time_col, bucket, hot_rows)
     w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     b = b.withColumn("_local_sum", F.sum(value_col).over(w))
     totals = b.groupBy(*keys, _B).agg(F.sum(value_col).alias("_bucket_sum"))
