@@ -83,7 +83,7 @@ def pass_feed_ingest(spark: SparkSession, root: str, out: str | None = None) ->
 
 _PARSE_CTE = """
 r as (select distinct topic, topic_partition, record_offset, value, arrival_time from pass_feed),
-v as (select *, string_split(regexp_replace(regexp_replace(value, '^\\s+|\\s+$', '', 'g'), ',$', ''), chr(9)) as f from r),
+v as (select *, string_split(regexp_replace(regexp_replace(value, '^[ \\n\\r\\f\\v]+|[ \\n\\r\\f\\v]+$', '', 'g'), ',$', ''), chr(9)) as f from r),
 p as (select topic_partition, record_offset, arrival_time, try_strptime(f[1], '%Y-%m-%d')::date as date,
         nullif(f[2], '') as m, nullif(f[3], '') as c, nullif(f[4], '') as car, try_strptime(f[5], '%Y-%m-%d %H:%M:%S') as t,
         case when regexp_full_match(f[6], '[+-]?[0-9]+') then try_cast(f[6] as int) end as speed,

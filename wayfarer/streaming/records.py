@@ -13,6 +13,8 @@ PASS_TOPIC = "road-pass"
 RECORD_SCHEMA = ("topic string, topic_partition int, record_offset bigint, record_key string, value string, "
                  "arrival_time timestamp")
 RECORD_KEYS = ["topic", "topic_partition", "record_offset"]
+# White space trimmed from record values: every white-space character except the tab separator.
+RECORD_SPACE = " \n\r\f\x0b"
 
 
 def _field(f: Column, i: int) -> Column:
@@ -22,11 +24,13 @@ def _field(f: Column, i: int) -> Column:
 def parse_pass_records(records: DataFrame) -> DataFrame:
     """Records with the eight parsed pass fields and ``reject_reason`` (null when accepted).
 
-    The value is trimmed of white space and of one trailing comma and split on tab. It
-    needs exactly 8 fields, a ``yyyy-MM-dd`` date and a ``yyyy-MM-dd HH:mm:ss`` time.
+    The value is trimmed of white space and of one trailing comma and split on tab. Tabs
+    are the field separator, so they are not trimmed: a record whose last field is empty
+    ends with a tab. It needs exactly 8 fields, a ``yyyy-MM-dd`` date and a
+    ``yyyy-MM-dd HH:mm:ss`` time.
     Ids shorter than their width are left-padded with zeros; bad speeds become null.
     """
-    v = F.regexp_replace(F.regexp_replace(F.col("value"), r"^\s+|\s+$", ""), ",$", "")
+    v = F.regexp_replace(F.trim(F.col("value"), F.lit(RECORD_SPACE)), ",$", "")
     f = F.split(v, "\t", -1)
     day = F.try_to_timestamp(f[0], F.lit("yyyy-MM-dd")).cast("date")
     ts = F.try_to_timestamp(f[4], F.lit("yyyy-MM-dd HH:mm:ss"))
@@ -54,7 +58,7 @@ def distinct_records(records: DataFrame, watermark: str | None = None) -> DataFr
     On a stream, ``watermark`` bounds the de-duplication state by arrival time: copies
     share their arrival time, so it is part of the key and old keys can be evicted. This
     assumes records reach the stream in arrival order up to the watermark delay, as a
-    broker stamping append times delivers them; a record older than that is dropped.
+    broker stamping append times delivers them; a record older than that may be dropped.
     """
     if watermark:
         return records.withWatermark("arrival_time", watermark).dropDuplicates([*RECORD_KEYS, "arrival_time"])
