@@ -154,3 +154,20 @@ def test_task_rows_are_valid_json_when_parsed(spark, sf01):
         first = (obj or {}).get("startDate") if isinstance(obj, dict) else None
         want = first[0] if isinstance(first, list) and first and re.fullmatch(r"\d{4}-\d{2}-\d{2}", first[0]) else None
         assert (str(got[tid].start_date) if got[tid].start_date else None) == want
+
+
+def test_unpacked_breakdowns_pack_back(spark, sf01):
+    passes = spark.read.parquet(os.path.join(sf01, "road_passes.parquet"))
+    flow = T.area_road_flow(passes, spark.read.parquet(os.path.join(sf01, "area_info.parquet")))
+    packed = T.pack_monitor_infos(T.unpack_monitor_infos(flow))
+    a = {(r.area_name, r.road_id): r.monitor_infos for r in flow.collect()}
+    b = {(r.area_name, r.road_id): r.monitor_infos for r in packed.collect()}
+    assert a == b
+
+
+def test_passes_in_area(spark, sf01):
+    passes = spark.read.parquet(os.path.join(sf01, "road_passes.parquet"))
+    got = T.passes_in_area(passes, "2026-03-02", "2026-03-03", "05").count()
+    pdf = pd.read_parquet(os.path.join(sf01, "road_passes.parquet"))
+    want = ((pdf.area_id == "05") & (pdf.date >= dt.date(2026, 3, 2)) & (pdf.date <= dt.date(2026, 3, 3))).sum()
+    assert got == int(want)

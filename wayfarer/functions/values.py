@@ -45,12 +45,6 @@ def empty_to_null(c: str | Column) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
-def whole_number(c: str | Column, dtype: str = "bigint") -> Column:
-    """The text as an integer when it is a whole number, else null."""
-    c = col_of(c)
-    return F.when(c.rlike(WHOLE_NUMBER), c.try_cast(dtype))
-
-
 def pad_left(c: str | Column, width: int, fill: str = "0") -> Column:
     """Left-pad shorter text to ``width``; longer text is never truncated."""
     c = col_of(c)

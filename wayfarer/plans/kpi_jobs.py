@@ -29,7 +29,7 @@ def _bl(c: str) -> str:
 
 
 def _dims_cte(where: str = "true", cols: str = "*") -> str:
-    bl = _bl
+    bl = _bl  # short name inside the statement below
     return f"""
 b as (select {cols}, timezone('UTC', s_time)::date as day,
         case when {bl('pl')} then 'unknown' else pl end as _pl,
@@ -366,10 +366,14 @@ def inbound_kpi_load(spark: SparkSession, root: str, store: str | None = None) -
     return rows
 
 
-def _measures_sql(keys: list[str], grain: str, measures: dict[str, str]) -> str:
-    """Full outer join of measure statements on the group keys, absent measures as 0."""
-    ctes = ", ".join(f"m{i} as (select * from ({sql}) where {'grain = ' + repr(grain) if 'grain' in sql_cols else 'true'})"
-                     for i, (sql, sql_cols) in enumerate(measures.values()))
+def _measures_sql(keys: list[str], grain: str, measures: dict[str, tuple[str, bool]]) -> str:
+    """Full outer join of measure statements on the group keys, absent measures as 0.
+
+    ``measures`` maps each measure to its statement and whether that statement has a
+    ``grain`` column to select ``grain`` rows from.
+    """
+    ctes = ", ".join(f"m{i} as (select * from ({sql}) where {f'grain = {grain!r}' if has_grain else 'true'})"
+                     for i, (sql, has_grain) in enumerate(measures.values()))
     keyset = " union ".join(f"select {', '.join(keys)} from m{i}" for i in range(len(measures)))
     joins = " ".join(
         f"left join m{i} on " + " and ".join(f"k.{c} is not distinct from m{i}.{c}" for c in keys)
@@ -378,16 +382,14 @@ def _measures_sql(keys: list[str], grain: str, measures: dict[str, str]) -> str:
     return f"with {ctes}, k as ({keyset}) select {', '.join('k.' + c for c in keys)}, {cols} from k {joins}"
 
 
-_USER_MEASURE_SQL = {"new_install_users": (NEW_INSTALL_USERS_SQL, "grain"), "active_users": (ACTIVE_USERS_SQL, "grain"),
-                     "active_members": (ACTIVE_MEMBERS_SQL, "grain"), "new_members": (NEW_MEMBERS_SQL, "grain")}
+_USER_MEASURE_SQL = {"new_install_users": (NEW_INSTALL_USERS_SQL, True), "active_users": (ACTIVE_USERS_SQL, True),
+                     "active_members": (ACTIVE_MEMBERS_SQL, True), "new_members": (NEW_MEMBERS_SQL, True),
+                     "sessions": (SESSION_STATS_SQL, True), "sessions_length": (SESSION_STATS_SQL, True)}
 
-DAILY_KPI_LOAD_SQL = _measures_sql(["day", "platform"], "platform", dict(
-    _USER_MEASURE_SQL, sessions=(SESSION_STATS_SQL, "grain"),
-    sessions_length=(SESSION_STATS_SQL, "grain")))
+DAILY_KPI_LOAD_SQL = _measures_sql(["day", "platform"], "platform", _USER_MEASURE_SQL)
 
-DAILY_BROWSER_KPI_LOAD_SQL = _measures_sql(["day", "platform", "browser", "browser_version"], "browser", dict(
-    _USER_MEASURE_SQL, sessions=(SESSION_STATS_SQL, "grain"), sessions_length=(SESSION_STATS_SQL, "grain"),
-    pv=(PAGE_VIEWS_SQL, "")))
+DAILY_BROWSER_KPI_LOAD_SQL = _measures_sql(["day", "platform", "browser", "browser_version"], "browser",
+                                           dict(_USER_MEASURE_SQL, pv=(PAGE_VIEWS_SQL, False)))
 
 HOURLY_KPI_LOAD_SQL = " union all ".join(
     f"select day, platform, '{kpi}' as kpi, {', '.join(K.HOURS)} from ({sql})"
