@@ -68,3 +68,15 @@ def test_worked_conversion_example(spark):
     assert counts == {"0001": 3, "0001,0002": 2, "0001,0002,0003": 1}
     rates = {r.prefix: float(r.rate) for r in T.route_conversion(T.route_prefix_counts(df, ["0001", "0002", "0003"])).collect()}
     assert rates == {"0001,0002": 0.67, "0001,0002,0003": 0.5}
+
+
+def test_rerunning_a_task_replaces_its_rows(spark, sf01):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = R.route_conversion_report(spark, sf01, out=out, task_id=6).count()
+    R.route_conversion_report(spark, sf01, out=out, task_id=7)
+    again = R.route_conversion_report(spark, sf01, out=out, task_id=6)
+    rows = again.collect()
+    assert sum(1 for r in rows if r.task_id == 6) == first
+    assert {r.task_id for r in rows} == {6, 7}

@@ -54,17 +54,25 @@ def _stamp(df: DataFrame, task_id: int) -> DataFrame:
 
 
 def _append_all(outputs: dict[str, list[DataFrame]], path: str) -> None:
-    """Append each output's task frames in one write, so all tasks run as one job per table."""
+    """Add each output's task rows in one write, so all tasks run as one job per table.
+
+    Rows are stored by task id and a write replaces only the partitions of the tasks it
+    carries: other tasks' rows stay, and re-running a task replaces its rows instead of
+    adding them again.
+    """
     for name, frames in outputs.items():
         if frames:
-            _union(frames).write.mode("append").parquet(f"{path}/{name}")
+            (_union(frames).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("task_id").parquet(f"{path}/{name}"))
 
 
 def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """A task-partitioned result table with ``task_id`` first, as bigint."""
     try:
-        return spark.read.parquet(path)
+        stored = spark.read.parquet(path)
     except Exception:
         return empty.limit(0)
+    return stored.select(F.col("task_id").cast("bigint").alias("task_id"), *[c for c in empty.columns if c != "task_id"])
 
 
 def monitor_flow_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None) -> DataFrame:
@@ -120,7 +128,7 @@ def random_extract_report(spark: SparkSession, root: str, out: str | None = None
     passes = read_table(spark, root, "road_passes")
     path = out or run_folder(spark, "random_extract_report")
     tasks = runnable(spark, root, "random_extract", task_id)
-    empty = _stamp(T.sample_cars(passes.limit(0), 1), 0)
+    empty = _stamp(T.sample_cars(passes.limit(0), 1), 0).select("task_id", "car", "date", "date_hour")
     _append_all({"random_extract_car": [
         _stamp(T.sample_cars(T.passes_between(passes, t.start_date, t.end_date), t.extract_num, seed=t.task_id), t.task_id)
         for t in tasks]}, path)
