@@ -44,8 +44,8 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    root = data_root()
-    path = os.path.join(os.path.dirname(root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(root, "odd")) else os.path.join(root, "odd")
+    """Small copies of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
         pytest.skip("odd tables not present")
     return path
