@@ -80,3 +80,14 @@ def test_rerunning_a_task_replaces_its_rows(spark, sf01):
     rows = again.collect()
     assert sum(1 for r in rows if r.task_id == 6) == first
     assert {r.task_id for r in rows} == {6, 7}
+
+
+def test_report_rankings_from_counts_equal_direct(spark, sf01):
+    passes = spark.read.parquet(os.path.join(sf01, "road_passes.parquet"))
+    registry = spark.read.parquet(os.path.join(sf01, "monitor_cameras.parquet"))
+    counts = T.monitor_camera_counts(passes)
+    assert T.top_monitors_from_counts(counts, registry, 7).collect() == T.top_monitors(passes, registry, 7).collect()
+    assert T.top_speeding_from_counts(counts, 5).collect() == T.top_speeding_monitors(passes, 5).collect()
+    a = T.finish_health(T.health_from_counts(counts, registry)).collect()
+    b = T.finish_health(T.monitor_health(passes, registry)).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))

@@ -81,6 +81,42 @@ def monitor_health(passes: DataFrame, registry: DataFrame) -> DataFrame:
                     status.alias("status"), abnormal.alias("_abnormal"))
 
 
+def monitor_camera_counts(passes: DataFrame) -> DataFrame:
+    """Passes and speed-band counts per (monitor, camera): the small table the health,
+    ranking and speed summaries of a report can all be derived from."""
+    bands = []
+    for name, (lo, hi) in SPEED_BANDS.items():
+        cond = F.col("speed") >= lo
+        if hi is not None:
+            cond = cond & (F.col("speed") < hi)
+        bands.append(F.count_if(cond).alias(name))
+    return passes.groupBy("monitor_id", "camera_id").agg(F.count(F.lit(1)).alias("passes"), *bands)
+
+
+def health_from_counts(counts: DataFrame, registry: DataFrame) -> DataFrame:
+    """:func:`monitor_health` computed from :func:`monitor_camera_counts`."""
+    as_passes = counts.select("monitor_id", "camera_id")
+    return monitor_health(as_passes, registry)
+
+
+def top_monitors_from_counts(counts: DataFrame, registry: DataFrame, n: int = 5) -> DataFrame:
+    """:func:`top_monitors` computed from :func:`monitor_camera_counts`."""
+    totals = counts.groupBy("monitor_id").agg(F.sum("passes").cast("bigint").alias("car_count"))
+    totals = totals.join(registry.select("monitor_id").distinct(), "monitor_id", "left_semi")
+    order = [F.desc("car_count"), F.asc("monitor_id")]
+    top = totals.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "monitor_id", "car_count")
+
+
+def top_speeding_from_counts(counts: DataFrame, n: int = 5) -> DataFrame:
+    """:func:`top_speeding_monitors` computed from :func:`monitor_camera_counts`."""
+    bands = counts.groupBy("monitor_id").agg(*[F.sum(b).cast("bigint").alias(b) for b in SPEED_BANDS])
+    order = [F.desc("high"), F.desc("medium"), F.desc("normal"), F.desc("low"), F.asc("monitor_id")]
+    top = bands.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
+                      "monitor_id", "high", "medium", "normal", "low")
+
+
 def finish_health(health: DataFrame) -> DataFrame:
     return health.select("monitor_id", "registered_count", "seen_count", "status",
                          F.array_join("_abnormal", ",").alias("abnormal_cameras"))

@@ -83,11 +83,17 @@ def monitor_flow_report(spark: SparkSession, root: str, out: str | None = None,
     outputs = {"monitor_state": [], "topn_monitor_car_count": [], "topn_monitor_detail_info": [], "top10_speed_detail": []}
     for t in runnable(spark, root, "monitor_flow", task_id):
         p = T.passes_between(passes, t.start_date, t.end_date)
-        top = T.top_monitors(p, registry, t.top_num or DEFAULT_TOP_N)
-        outputs["monitor_state"].append(_stamp(T.monitor_state(T.monitor_health(p, registry)), t.task_id))
+        # One pass over the task's rows gives the per-camera counts that health, ranking and
+        # speed bands are derived from; only the detail tables read the passes again.
+        staged = f"{path}/_camera_counts/task_id={t.task_id}"
+        T.monitor_camera_counts(p).write.mode("overwrite").parquet(staged)
+        counts = spark.read.parquet(staged)
+        top = T.top_monitors_from_counts(counts, registry, t.top_num or DEFAULT_TOP_N)
+        speeding = T.top_speeding_from_counts(counts, 5)
+        outputs["monitor_state"].append(_stamp(T.monitor_state(T.health_from_counts(counts, registry)), t.task_id))
         outputs["topn_monitor_car_count"].append(_stamp(top.select("monitor_id", "car_count"), t.task_id))
         outputs["topn_monitor_detail_info"].append(_stamp(T.top_monitor_details(p, top), t.task_id))
-        outputs["top10_speed_detail"].append(_stamp(T.fastest_passes(p, T.top_speeding_monitors(p, 5), 10), t.task_id))
+        outputs["top10_speed_detail"].append(_stamp(T.fastest_passes(p, speeding, 10), t.task_id))
     _append_all(outputs, path)
     empty = _stamp(T.monitor_state(T.monitor_health(passes.limit(0), registry.limit(0))), 0)
     return _read_or_empty(spark, f"{path}/monitor_state", empty)
