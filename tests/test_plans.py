@@ -24,14 +24,14 @@ def test_no_python_udf(spark, module, name):
         assert marker not in plan
 
 
-def test_date_filter_reaches_scan(spark):
+def test_date_filter_and_columns_reach_scan(spark):
     from wayfarer.plans.traffic_jobs import cars_in_both
 
     df = cars_in_both(spark, os.path.join(data_root(), "sf0.01"))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(date)" in plan or "PushedFilters: [IsNotNull(car), IsNotNull(date)" in plan \
-        or "GreaterThanOrEqual(date" in plan
+    assert "GreaterThanOrEqual(date,2026-03-05)" in plan and "LessThanOrEqual(date,2026-03-05)" in plan
+    assert "ReadSchema: struct<date:date,car:string,area_id:string>" in plan
 
 
 def test_fastest_passes_limits_before_shuffle(spark):
