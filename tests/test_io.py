@@ -82,3 +82,16 @@ def test_late_records_are_never_counted_twice(spark):
 def test_record_keys_identify_copies(spark):
     feed = spark.read.parquet(os.path.join(data_root(), "sf0.01", "pass_feed.parquet"))
     assert feed.dropDuplicates(RECORD_KEYS).count() == feed.distinct().count()
+
+
+def test_clean_web_log_counts_add_up(spark):
+    from wayfarer.plans.text_jobs import clean_web_log
+
+    out = _fresh()
+    root = os.path.join(data_root(), "sf0.01")
+    kept = clean_web_log(spark, root, out=out).count()
+    counts = spark.read.parquet(f"{out}/counts").first()
+    web = pd.read_parquet(os.path.join(root, "landing_lines.parquet"))
+    web = web[web.file.str.startswith("web/")].drop_duplicates(["file", "line_no"])
+    assert counts.kept == kept and counts.kept + counts.dropped == len(web)
+    assert spark.read.text(f"{out}/lines").count() == kept

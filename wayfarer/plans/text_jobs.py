@@ -36,7 +36,11 @@ def clean_web_log(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Keep web server lines with at least twelve fields; write them and count kept and dropped."""
     kept, obs = X.clean_web_log(_lines(spark, root, "web"))
     kept = kept.select("file", "line_no", "value")
-    kept.select("value").write.mode("overwrite").text(out or run_folder(spark, "clean_web_log"))
+    path = out or run_folder(spark, "clean_web_log")
+    kept.select("value").write.mode("overwrite").text(f"{path}/lines")
+    counts = obs.get
+    spark.createDataFrame([(counts["kept"], counts["dropped"])], "kept bigint, dropped bigint").write.mode(
+        "overwrite").parquet(f"{path}/counts")
     return kept
 
 
