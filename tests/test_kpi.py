@@ -57,3 +57,21 @@ def test_all_rows_count_distinct_visitors(spark):
     assert got[("platform", "unknown", None, None)] == 1
     assert got[("browser", "unknown", "unknown", "unknown")] == 1
     assert ("browser", "all", "all", "all") not in got
+
+
+def test_rerunning_a_load_changes_nothing(spark):
+    import os
+    import tempfile
+
+    from tests.conftest import data_root
+    from wayfarer.plans import kpi_jobs
+    from wayfarer.sources import snapshots
+
+    root = os.path.join(data_root(), "sf0.01")
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    kpi_jobs.inbound_kpi_load(spark, root, store=store)
+    first = {t: sorted(map(tuple, snapshots.current(spark, store, t).collect()), key=str)
+             for t in ("stats_inbound", "dimension_inbound", "dimension_platform", "dimension_date")}
+    kpi_jobs.inbound_kpi_load(spark, root, store=store)
+    again = {t: sorted(map(tuple, snapshots.current(spark, store, t).collect()), key=str) for t in first}
+    assert again == first
