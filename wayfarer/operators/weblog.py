@@ -230,12 +230,12 @@ def sessionize(events: DataFrame, gap_s: int = 360, visitor: str = "u_ud", time_
     """
     e = events.where(F.col(visitor).isNotNull()).select(visitor, time_col, "row_key")
     order = [time_col, "row_key"]
-    e = previous_value(e, [visitor], time_col, order, time_col, "_prev", bucket="day")
+    e = previous_value(e, [visitor], time_col, order, time_col, "_prev", bucket="hour")
     gap_us = F.unix_micros(time_col) - F.unix_micros("_prev")
     e = e.withColumn("_new", F.when(F.col("_prev").isNull() | (gap_us > gap_s * 1_000_000), 1).otherwise(0))
     # Among rows tied on the order, the one that starts a session must be counted first.
     e = e.withColumn("_old", 1 - F.col("_new"))
-    e = running_sum(e, [visitor], time_col, [*order, "_old"], "_new", "session_no", bucket="day")
+    e = running_sum(e, [visitor], time_col, [*order, "_old"], "_new", "session_no", bucket="hour")
     s = e.groupBy(visitor, "session_no").agg(
         F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"), F.count(F.lit(1)).alias("events"))
     return s.select(visitor, F.col("session_no").cast("int"), "session_start", "session_end", "events",
