@@ -81,13 +81,16 @@ def monitor_flow_report(spark: SparkSession, root: str, out: str | None = None,
     passes, registry = read_table(spark, root, "road_passes"), read_table(spark, root, "monitor_cameras")
     path = out or run_folder(spark, "monitor_flow_report")
     outputs = {"monitor_state": [], "topn_monitor_car_count": [], "topn_monitor_detail_info": [], "top10_speed_detail": []}
-    for t in runnable(spark, root, "monitor_flow", task_id):
+    tasks = runnable(spark, root, "monitor_flow", task_id)
+    # One job stages every task's per-camera counts; health, ranking and speed bands are
+    # derived from them, and only the detail tables read the passes again.
+    staged = f"{path}/_camera_counts"
+    if tasks:
+        _union([_stamp(T.monitor_camera_counts(T.passes_between(passes, t.start_date, t.end_date)), t.task_id)
+                for t in tasks]).write.mode("overwrite").partitionBy("task_id").parquet(staged)
+    for t in tasks:
         p = T.passes_between(passes, t.start_date, t.end_date)
-        # One pass over the task's rows gives the per-camera counts that health, ranking and
-        # speed bands are derived from; only the detail tables read the passes again.
-        staged = f"{path}/_camera_counts/task_id={t.task_id}"
-        T.monitor_camera_counts(p).write.mode("overwrite").parquet(staged)
-        counts = spark.read.parquet(staged)
+        counts = spark.read.parquet(staged).where(F.col("task_id") == t.task_id).drop("task_id")
         top = T.top_monitors_from_counts(counts, registry, t.top_num or DEFAULT_TOP_N)
         speeding = T.top_speeding_from_counts(counts, 5)
         outputs["monitor_state"].append(_stamp(T.monitor_state(T.health_from_counts(counts, registry)), t.task_id))
