@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -56,27 +57,23 @@ def test_snapshot_store_keeps_old_snapshots(spark):
     assert spark.read.parquet(first["t"]).count() == 3 and first["t"] != second["t"]
 
 
-def test_late_records_are_never_counted_twice(spark):
-    from wayfarer.plans.stream_jobs import record_stream
-    from wayfarer.streaming import jobs as S
+def test_late_records_count_once(spark):
+    from wayfarer.plans.stream_jobs import speed_sum_per_batch
 
-    feed, job = _fresh(), _fresh()
+    root = _fresh()
+    feed = os.path.join(root, "pass_feed.parquet")
+    os.mkdir(feed)
     base = pd.Timestamp("2026-03-05 10:00:00", tz="UTC")
-    # Made-up topic records: the second file carries one record far behind the watermark.
+    # Made-up topic records: the second file carries one record two hours late.
     def rec(off, secs, speed):
         value = f"2026-03-05\t0001\t00001\tKR-AAAAA\t2026-03-05 10:00:00\t{speed}\t1\t01"
         return {"topic": "road-pass", "topic_partition": 0, "record_offset": off, "record_key": "0001",
                 "value": value, "arrival_time": base + pd.Timedelta(seconds=secs)}
     for name, rows in (("a", [rec(0, 0, 10), rec(1, 7200, 20)]), ("b", [rec(2, 1, 30), rec(3, 7201, 40)])):
         pd.DataFrame(rows).astype({"topic_partition": "int32", "arrival_time": "datetime64[us, UTC]"}).to_parquet(os.path.join(feed, f"{name}.parquet"), index=False)
-    q = S.run_stream(S.speed_sum_per_interval(record_stream(spark, feed, max_files=1)), f"{job}/out", f"{job}/ck")
-    q.awaitTermination()
-    got = {r.window_start.replace(tzinfo=None): (r.records, r.speed_sum)
-           for r in S.latest_rows(spark, f"{job}/out", ["window_start"]).collect()}
-    late_window = got[(base + pd.Timedelta(seconds=0)).tz_localize(None).to_pydatetime()]
-    assert late_window in ((1, 10), (2, 40))  # the late record is either dropped or counted once
-    assert got[(base + pd.Timedelta(seconds=7200)).tz_localize(None).to_pydatetime()] == (2, 60)
-    assert len(got) == 2
+    got = speed_sum_per_batch(spark, root, max_files=1).orderBy("window_start").collect()
+    assert [(r.records, r.speed_sum) for r in got] == [(2, 40), (2, 60)]
+
 
 
 def test_record_keys_identify_copies(spark):
@@ -95,3 +92,25 @@ def test_clean_web_log_counts_add_up(spark):
     web = web[web.file.str.startswith("web/")].drop_duplicates(["file", "line_no"])
     assert counts.kept == kept and counts.kept + counts.dropped == len(web)
     assert spark.read.text(f"{out}/lines").count() == kept
+
+
+def test_damaged_pointers_are_an_error_and_missing_ones_a_new_store(spark):
+    from wayfarer.sources import snapshots
+
+    store = _fresh()
+    assert snapshots.current(spark, store, "t") is None
+    snapshots.commit(spark, store, {"t": spark.range(3)})
+    assert snapshots.current(spark, store, "t").count() == 3
+    pointers = os.path.join(store, "_pointers")
+    for name in os.listdir(pointers):
+        if name.endswith(".parquet"):
+            open(os.path.join(pointers, name), "wb").write(b"damaged")
+    with pytest.raises(Exception):
+        snapshots.current(spark, store, "t")
+
+
+def test_conversion_rates_are_exact_at_large_counts(spark):
+    from wayfarer.operators.traffic import route_conversion
+
+    counts = spark.createDataFrame([("a", 1, 10_000_000), ("a,b", 2, 2_849_999), ("a,b,c", 3, 1_424_999)], "prefix string, steps int, match_count bigint")
+    assert [str(r.rate) for r in route_conversion(counts).orderBy("prefix").collect()] == ["0.28", "0.50"]

@@ -1,46 +1,60 @@
-"""Stream jobs: restarts neither lose nor repeat records; streams equal their batch forms."""
+"""Stream jobs give the one-batch result however their input is cut, repeated and restarted."""
 
 import os
-import tempfile
+import shutil
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root
 from wayfarer.plans import stream_jobs as J
-from wayfarer.streaming import jobs as S
-from wayfarer.streaming.records import accepted, distinct_records, parse_pass_records
-
-
-def test_resumable_counts_survive_restarts(spark):
-    src = os.path.join(data_root(), "sf0.01", "pass_feed.parquet")
-    feed = tempfile.mkdtemp(prefix="run-feed-", dir="/tmp")
-    job = tempfile.mkdtemp(prefix="run-job-", dir="/tmp")
-    # Records land in arrival order, as a broker appends them; copies keep their arrival time.
-    pdf = pd.read_parquet(src).sort_values(["arrival_time", "topic_partition", "record_offset"])
-    n = len(pdf)
-    cuts = [0, n // 3, 2 * n // 3, n]
-    for i in range(3):
-        part = pdf.iloc[cuts[i]:cuts[i + 1]]
-        if i == 1:
-            part = pd.concat([part, pdf.iloc[: n // 10]])  # re-delivered records from an earlier file
-        part.to_parquet(os.path.join(feed, f"part-{i}.parquet"), index=False)
-        got = J.resumable_pass_counts(spark, "", source=feed, path=job, max_files=1)
-    batch = (accepted(parse_pass_records(distinct_records(spark.read.parquet(src))))
-             .groupBy("monitor_id", "date").agg(F.count(F.lit(1)).alias("passes")))
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
-
-
-def test_running_word_count_equals_batch(spark):
-    root = os.path.join(data_root(), "sf0.01")
-    stream = J.running_word_count(spark, root)
-    batch = J.batch_text_word_count(spark, root)
-    assert sorted(map(tuple, stream.collect())) == sorted(map(tuple, batch.collect()))
-
-
-def test_sliding_windows_on_batch_equal_stream(spark):
-    root = os.path.join(data_root(), "sf0.01")
-    records = spark.read.schema(J.RECORD_SCHEMA).parquet(os.path.join(root, "pass_feed.parquet"))
-    batch = S.speed_sum_per_interval(records, watermark=None)
-    stream = J.speed_sum_per_batch(spark, root)
-    assert sorted(map(tuple, stream.collect())) == sorted(map(tuple, batch.collect()))
+from wayfarer.sources.tables import read_table
+
+STREAMS = [J.road_speed_live, J.speed_sum_per_batch, J.resumable_pass_counts, J.watchlist_alerts_live,
+           J.batch_word_count, J.running_word_count, J.windowed_word_count]
+
+
+def _sorted(df) -> list:
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+@pytest.fixture(scope="module")
+def in_parts(sf001, tmp_path_factory):
+    """The tables as folders of four files in stored order; each later file repeats rows of the first."""
+    root = tmp_path_factory.mktemp("parts")
+    for name in ("pass_feed", "landing_lines"):
+        rows = pd.read_parquet(os.path.join(sf001, f"{name}.parquet"))
+        size = len(rows) // 4 + 1
+        (root / f"{name}.parquet").mkdir()
+        for i in range(4):
+            part = rows.iloc[i * size : (i + 1) * size]
+            part = pd.concat([part, rows.iloc[:50]]) if i else part
+            part.to_parquet(root / f"{name}.parquet" / f"part-{i}.parquet", index=False, coerce_timestamps="us")
+    shutil.copy(os.path.join(sf001, "watch_plates.parquet"), root)
+    return str(root)
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda j: j.__name__)
+def test_several_batches_equal_one(spark, sf001, in_parts, job):
+    assert _sorted(job(spark, in_parts, max_files=1)) == _sorted(job(spark, sf001))
+
+
+def test_counts_survive_restarts(spark, sf001, in_parts, tmp_path):
+    feed, whole = tmp_path / "feed", J.resumable_pass_counts(spark, sf001)
+    feed.mkdir()
+    for i in (2, 0, 3, 1):
+        shutil.copy(os.path.join(in_parts, "pass_feed.parquet", f"part-{i}.parquet"), feed)
+        got = J.resumable_pass_counts(spark, "", source=str(feed), path=str(tmp_path / "job"))
+    assert _sorted(got) == _sorted(whole)
+
+
+def test_no_hits_and_no_records_give_no_rows(spark, sf001, tmp_path):
+    nobody = str(tmp_path / "watch")
+    spark.createDataFrame([("none", "made up", None)], J.WATCH_SCHEMA).write.parquet(nobody)
+    assert J.watchlist_alerts_live(spark, sf001, watchlist=nobody).count() == 0
+    read_table(spark, sf001, "pass_feed").limit(0).write.parquet(str(tmp_path / "pass_feed.parquet"))
+    assert J.road_speed_live(spark, str(tmp_path)).count() == 0
+
+
+def test_running_word_count_equals_batch(spark, sf001):
+    assert _sorted(J.running_word_count(spark, sf001).select("word", F.col("count"))) == _sorted(J.batch_text_word_count(spark, sf001))

@@ -72,7 +72,7 @@ def monitor_health(passes: DataFrame, registry: DataFrame) -> DataFrame:
             .groupBy("monitor_id").agg(F.collect_set("camera_id").alias("_seen")))
     j = reg.join(seen, "monitor_id", "left")
     reg_n = F.size("_reg").cast("bigint")
-    seen_n = F.coalesce(F.size("_seen"), F.lit(0)).cast("bigint")
+    seen_n = F.when(F.col("_seen").isNull(), 0).otherwise(F.size("_seen")).cast("bigint")
     abnormal = (F.when(F.col("_seen").isNull(), F.col("_reg"))
                 .when(seen_n == reg_n, F.array().cast("array<string>"))
                 .otherwise(F.array_sort(F.array_except("_reg", "_seen"))))
@@ -361,7 +361,8 @@ def route_conversion(prefix_counts: DataFrame, group: Sequence[str] = ()) -> Dat
     w = Window.partitionBy(*group).orderBy("steps")
     p = prefix_counts.withColumn("_prev", F.lag("match_count").over(w))
     p = p.where((F.col("steps") >= 2) & (F.col("_prev") > 0) & (F.col("match_count") > 0))
-    rate = F.round(F.col("match_count").cast("decimal(38,10)") / F.col("_prev").cast("decimal(38,10)"), 2).cast("decimal(10,2)")
+    hundredths = F.expr("(200 * cast(match_count as decimal(25,0)) + _prev) div (2 * cast(_prev as decimal(25,0)))")
+    rate = (hundredths.cast("decimal(20,0)") / 100).cast("decimal(10,2)")
     return p.select(*group, "prefix", rate.alias("rate"))
 
 

@@ -18,9 +18,9 @@ from wayfarer.operators import traffic as T
 from wayfarer.session import build_session, run_folder, use_utc
 from wayfarer.sources.jdbc import id_range_slices
 from wayfarer.sources.sinks import append_results
+from wayfarer.sources.snapshots import exists
 from wayfarer.sources.tables import read_table
 
-MAX_TASKS = 10_000
 DEFAULT_TOP_N = 5
 
 
@@ -39,10 +39,7 @@ def runnable(spark: SparkSession, root: str, task_type: str, task_id: int | None
     d = task_dispatch(spark, root).where((F.col("task_type") == task_type) & F.col("runnable"))
     if task_id is not None:
         d = d.where(F.col("task_id") == task_id)
-    rows = task_parameters(spark, root).join(d.select("task_id"), "task_id").orderBy("task_id").limit(MAX_TASKS + 1).collect()
-    if len(rows) > MAX_TASKS:
-        raise ValueError(f"more than {MAX_TASKS} runnable {task_type} tasks")
-    return rows
+    return task_parameters(spark, root).join(d.select("task_id"), "task_id").orderBy("task_id").collect()
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -68,10 +65,9 @@ def _append_all(outputs: dict[str, list[DataFrame]], path: str) -> None:
 
 def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
     """A task-partitioned result table with ``task_id`` first, as bigint."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:
+    if not exists(spark, path):
         return empty.limit(0)
+    stored = spark.read.schema(empty.schema).parquet(path)
     return stored.select(F.col("task_id").cast("bigint").alias("task_id"), *[c for c in empty.columns if c != "task_id"])
 
 
@@ -85,13 +81,14 @@ def monitor_flow_report(spark: SparkSession, root: str, out: str | None = None,
     # One job stages every task's per-camera counts; health, ranking and speed bands are
     # derived from them, and only the detail tables read the passes again.
     staged = f"{path}/_camera_counts"
+    count_schema = _stamp(T.monitor_camera_counts(passes), 0).schema
     if tasks:
         _union([_stamp(T.monitor_camera_counts(T.passes_between(passes, t.start_date, t.end_date)), t.task_id)
                 for t in tasks]).write.mode("overwrite").partitionBy("task_id").parquet(staged)
     for t in tasks:
         p = T.passes_between(passes, t.start_date, t.end_date)
-        counts = spark.read.parquet(staged).where(F.col("task_id") == t.task_id).drop("task_id")
-        top = T.top_monitors_from_counts(counts, registry, t.top_num or DEFAULT_TOP_N)
+        counts = spark.read.schema(count_schema).parquet(staged).where(F.col("task_id") == t.task_id).drop("task_id")
+        top = T.top_monitors_from_counts(counts, registry, DEFAULT_TOP_N if t.top_num is None else max(0, t.top_num))
         speeding = T.top_speeding_from_counts(counts, 5)
         outputs["monitor_state"].append(_stamp(T.monitor_state(T.health_from_counts(counts, registry)), t.task_id))
         outputs["topn_monitor_car_count"].append(_stamp(top.select("monitor_id", "car_count"), t.task_id))

@@ -1,23 +1,23 @@
 """Pass-topic and text-stream jobs over ``pass_feed``, ``watch_plates`` and ``landing_lines``.
 
-The stream jobs read the table's folder as a file stream with an explicit schema and run
-until what is available has been processed; their results are read back from the
-batch-keyed outputs. Against a live broker the same transformations take
+The stream jobs read a table's files as a stream with an explicit schema and run until what
+is available has been processed; their results are added up from the batch-keyed outputs. Against a live broker the same transformations take
 :func:`read_topic`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators.joins import broadcast_if_bounded
 from wayfarer.operators.text import word_count as batch_word_totals
 from wayfarer.session import run_folder, use_utc
 from wayfarer.sources.tables import read_table
 from wayfarer.sources.text import landed
 from wayfarer.streaming import jobs as S
-from wayfarer.streaming.records import (RECORD_SCHEMA, accepted, distinct_records, next_offsets, parse_pass_records,
+from wayfarer.streaming.records import (RECORD_KEYS, RECORD_SCHEMA, accepted, distinct_records, next_offsets, parse_pass_records,
                                         pass_records)
 
 LANDING_SCHEMA = "file string, line_no bigint, received timestamp, value string"
@@ -40,28 +40,25 @@ def line_stream(spark: SparkSession, source: str = "socket", **options: str) ->
     return spark.readStream.text(options["path"])
 
 
-def record_stream(spark: SparkSession, folder: str, files: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Topic records landed as Parquet files in ``folder`` (those matching ``files``), as a stream."""
-    return file_stream(spark, folder, RECORD_SCHEMA, files, max_files)
+def record_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Topic records landed as Parquet files as a stream; see :func:`file_stream`."""
+    return file_stream(spark, path, RECORD_SCHEMA, max_files)
 
 
-def file_stream(spark: SparkSession, folder: str, schema: str, files: str = "*.parquet",
-                max_files: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` matching ``files`` as a stream with an explicit schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
+def file_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """A Parquet file, or all files of a Parquet folder, as a stream of at most ``max_files`` files a batch."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # As a pattern that only this path matches: a plain path would have to be a folder.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _feed(spark: SparkSession, root: str) -> DataFrame:
-    return record_stream(spark, root, "pass_feed.parquet")
-
-
 def pass_feed_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Typed pass table from raw topic records; unreadable records are quarantined with a reason."""
     use_utc(spark)
@@ -103,19 +100,18 @@ select topic_partition, record_offset, date, monitor_id, camera_id, car, action_
 """
 
 
-def _run(spark: SparkSession, job: str, query: DataFrame, mode: str = "update", batch=None):
-    path = run_folder(spark, job)
-    q = S.run_stream(query, f"{path}/out", f"{path}/checkpoint", mode=mode, batch=batch)
-    q.awaitTermination()
-    return path
+def _feed_sums(spark: SparkSession, root: str, job: str, measure: Callable[[DataFrame], DataFrame], keys: list[str],
+               max_files: int | None, path: str | None = None, source: str | None = None) -> DataFrame:
+    """Run ``measure`` over the pass topic as a stream and return its sums over all batches."""
+    use_utc(spark)
+    stream, path = record_stream(spark, source or _table_path(root, "pass_feed"), max_files), path or run_folder(spark, job)
+    S.run_stream(stream, path, RECORD_KEYS, measure).awaitTermination()
+    return S.stored_sums(spark, path, measure(spark.createDataFrame([], RECORD_SCHEMA)), keys)
 
 
-def road_speed_live(spark: SparkSession, root: str) -> DataFrame:
+def road_speed_live(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Live pass count and mean speed per checkpoint, 5-minute windows sliding by 5 seconds."""
-    use_utc(spark)
-    path = _run(spark, "road_speed_live", S.road_speed(_feed(spark, root)))
-    return S.latest_rows(spark, f"{path}/out", ["monitor_id", "window_start"]).select(
-        "monitor_id", "window_start", "window_end", "pass_count", "avg_speed")
+    return S.road_speed(_feed_sums(spark, root, "road_speed_live", S.speed_panes, ["monitor_id", "pane"], max_files))
 
 
 ROAD_SPEED_LIVE_SQL = "with " + _PARSE_CTE + """,
@@ -129,11 +125,9 @@ from w group by monitor_id, window_start
 """
 
 
-def speed_sum_per_batch(spark: SparkSession, root: str) -> DataFrame:
+def speed_sum_per_batch(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Records and speed totals per 5-second interval of arrival on the pass topic."""
-    use_utc(spark)
-    path = _run(spark, "speed_sum_per_batch", S.speed_sum_per_interval(_feed(spark, root)))
-    return S.latest_rows(spark, f"{path}/out", ["window_start"]).select("window_start", "records", "speed_sum")
+    return _feed_sums(spark, root, "speed_sum_per_batch", S.speed_sum_per_interval, ["window_start"], max_files)
 
 
 SPEED_SUM_PER_BATCH_SQL = "with " + _PARSE_CTE + """
@@ -149,30 +143,25 @@ def resumable_pass_counts(spark: SparkSession, root: str, source: str | None = N
     ``path`` names the job folder (checkpoint and output) so a later run resumes it;
     ``source`` is a folder of record files that may grow between runs.
     """
-    use_utc(spark)
-    path = path or run_folder(spark, "resumable_pass_counts")
-    stream = record_stream(spark, source, max_files=max_files) if source else _feed(spark, root)
-    q = S.run_stream(S.passes_per_monitor_day(stream), f"{path}/out", f"{path}/checkpoint")
-    q.awaitTermination()
-    return S.latest_rows(spark, f"{path}/out", ["monitor_id", "date"]).select("monitor_id", "date", "passes")
+    return _feed_sums(spark, root, "resumable_pass_counts", S.passes_per_monitor_day, ["monitor_id", "date"], max_files, path, source)
 
 
 RESUMABLE_PASS_COUNTS_SQL = "with " + _PARSE_CTE + "select monitor_id, date, count(*) as passes from q group by all"
 
 
-def watchlist_alerts_live(spark: SparkSession, root: str, watchlist: str | None = None) -> DataFrame:
+def watchlist_alerts_live(spark: SparkSession, root: str, watchlist: str | None = None, max_files: int | None = None) -> DataFrame:
     """Live alerts for passes by watched plates; the watchlist is re-read for every batch."""
     use_utc(spark)
     watch_path = watchlist or _table_path(root, "watch_plates")
 
-    def alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+    def alerts(records: DataFrame) -> DataFrame:
         plates = spark.read.schema(WATCH_SCHEMA).parquet(watch_path).select("car").where(F.col("car").isNotNull()).distinct()
-        return batch.join(broadcast_if_bounded(plates), "car", "left_semi").select(
+        return accepted(parse_pass_records(records)).join(plates, "car", "left_semi").select(
             "topic_partition", "record_offset", "car", "monitor_id", "action_time", "arrival_time")
 
-    stream = accepted(parse_pass_records(distinct_records(_feed(spark, root), "10 minutes")))
-    path = _run(spark, "watchlist_alerts_live", stream, mode="append", batch=alerts)
-    return S.appended_rows(spark, f"{path}/out")
+    stream, path = record_stream(spark, _table_path(root, "pass_feed"), max_files), run_folder(spark, "watchlist_alerts_live")
+    S.run_stream(stream, path, RECORD_KEYS, alerts).awaitTermination()
+    return S.stored_rows(spark, path, alerts(spark.createDataFrame([], RECORD_SCHEMA)))
 
 
 WATCHLIST_ALERTS_LIVE_SQL = "with " + _PARSE_CTE + """
@@ -227,15 +216,12 @@ from road_passes
 """
 
 
-def _lines_stream(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    return file_stream(spark, root, LANDING_SCHEMA, "landing_lines.parquet")
-
-
-def batch_word_count(spark: SparkSession, root: str) -> DataFrame:
+def batch_word_count(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Word counts per three-second batch of arrival on the text stream."""
-    path = _run(spark, "batch_word_count", S.tumbling_word_count(_lines_stream(spark, root)))
-    return S.latest_rows(spark, f"{path}/out", ["window_start", "word"]).select("window_start", "word", "count")
+    use_utc(spark)
+    stream, path = file_stream(spark, _table_path(root, "landing_lines"), LANDING_SCHEMA, max_files), run_folder(spark, "word_panes")
+    S.run_stream(stream, path, S.LINE_KEYS, S.word_panes).awaitTermination()
+    return S.stored_sums(spark, path, S.word_panes(spark.createDataFrame([], LANDING_SCHEMA)), ["window_start", "word"])
 
 
 _STREAM_WORDS_CTE = """
@@ -249,19 +235,17 @@ from w where word <> '' group by 1, 2
 """
 
 
-def running_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Running word totals over the whole text stream, kept as checkpointed state."""
-    path = _run(spark, "running_word_count", S.running_word_count(_lines_stream(spark, root)))
-    return S.latest_rows(spark, f"{path}/out", ["word"]).select("word", "count")
+def running_word_count(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Running word totals over the whole text stream, kept in its stored counts."""
+    return batch_word_count(spark, root, max_files).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 RUNNING_WORD_COUNT_SQL = "with " + _STREAM_WORDS_CTE + "select word, count(*) as count from w where word <> '' group by 1"
 
 
-def windowed_word_count(spark: SparkSession, root: str) -> DataFrame:
+def windowed_word_count(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Word counts over six-second windows sliding every three seconds."""
-    path = _run(spark, "windowed_word_count", S.sliding_word_count(_lines_stream(spark, root)))
-    return S.latest_rows(spark, f"{path}/out", ["window_start", "word"]).select("window_start", "window_end", "word", "count")
+    return S.sliding_word_count(batch_word_count(spark, root, max_files))
 
 
 WINDOWED_WORD_COUNT_SQL = "with " + _STREAM_WORDS_CTE + """,

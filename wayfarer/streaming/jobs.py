@@ -1,4 +1,9 @@
-"""Stream transformations and the runner that drives them with idempotent batch sinks."""
+"""Measures of streams that add up over micro-batches, and the runner that stores them.
+
+Each micro-batch keeps the rows that no earlier batch has stored, so a record counts once
+however late or often it is delivered. Its measures are counts and sums stored under the
+batch id; reading a result adds them up over all batches.
+"""
 
 from __future__ import annotations
 
@@ -7,65 +12,53 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.operators.text import words
-from wayfarer.streaming.records import accepted, distinct_records, parse_pass_records
+from wayfarer.streaming.records import accepted, parse_pass_records
 
 BATCH = "batch_id"
+LINE_KEYS = ["file", "line_no"]
+
+
+# ---- measures of distinct rows, and the results of their sums ---------------------------
 
+def speed_panes(records: DataFrame, interval: str = "5 seconds") -> DataFrame:
+    """Passes with a speed and the sum of their speeds, per monitor and interval of arrival time."""
+    p = accepted(parse_pass_records(records)).where(F.col("speed").isNotNull())
+    return p.groupBy("monitor_id", F.window("arrival_time", interval)["start"].alias("pane")).agg(
+        F.count(F.lit(1)).alias("passes"), F.sum("speed").alias("speed_sum"))
 
-# ---- transformations (stream or batch) -----------------------------------------------
 
-def road_speed(records: DataFrame, length: str = "5 minutes", slide: str = "5 seconds",
-               watermark: str | None = "10 minutes") -> DataFrame:
-    """Pass count and integer mean speed per monitor over sliding windows of arrival time."""
-    p = accepted(parse_pass_records(distinct_records(records, watermark))).where(F.col("speed").isNotNull())
-    g = p.groupBy("monitor_id", F.window("arrival_time", length, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("pass_count"), F.sum("speed").alias("_sum"))
+def road_speed(panes: DataFrame, length: str = "5 minutes", slide: str = "5 seconds") -> DataFrame:
+    """Pass count and integer mean speed per monitor over sliding windows, from summed panes."""
+    g = panes.groupBy("monitor_id", F.window("pane", length, slide).alias("w")).agg(
+        F.sum("passes").alias("pass_count"), F.sum("speed_sum").alias("_sum"))
     return g.select("monitor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "pass_count", F.expr("_sum div pass_count").alias("avg_speed"))
 
 
-def speed_sum_per_interval(records: DataFrame, interval: str = "5 seconds", watermark: str | None = "10 minutes") -> DataFrame:
+def speed_sum_per_interval(records: DataFrame, interval: str = "5 seconds") -> DataFrame:
     """Records and the sum of their speeds per tumbling interval of arrival time."""
-    p = accepted(parse_pass_records(distinct_records(records, watermark)))
-    g = p.groupBy(F.window("arrival_time", interval).alias("w")).agg(
-        F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("speed"), F.lit(0)).cast("bigint").alias("speed_sum"))
-    return g.select(F.col("w.start").alias("window_start"), "records", "speed_sum")
+    g = accepted(parse_pass_records(records)).groupBy(F.window("arrival_time", interval)["start"].alias("window_start"))
+    return g.agg(F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("speed"), F.lit(0)).cast("bigint").alias("speed_sum"))
 
 
-def passes_per_monitor_day(records: DataFrame, watermark: str | None = "10 minutes") -> DataFrame:
+def passes_per_monitor_day(records: DataFrame) -> DataFrame:
     """Accepted records per (monitor_id, date)."""
-    p = accepted(parse_pass_records(distinct_records(records, watermark)))
-    return p.groupBy("monitor_id", "date").agg(F.count(F.lit(1)).alias("passes"))
+    return accepted(parse_pass_records(records)).groupBy("monitor_id", "date").agg(F.count(F.lit(1)).alias("passes"))
 
 
-def stream_words(lines: DataFrame, folder: str = "words", watermark: str | None = "1 minute") -> DataFrame:
-    """Words of the landed lines of one folder, each (file, line_no) once, with their received time."""
+def word_panes(lines: DataFrame, folder: str = "words", interval: str = "3 seconds") -> DataFrame:
+    """How often each word of the landed lines of one folder arrived in each interval."""
     w = lines.where(F.col("file").startswith(folder + "/"))
-    if watermark:
-        w = w.withWatermark("received", watermark).dropDuplicates(["file", "line_no", "received"])
-    else:
-        w = w.dropDuplicates(["file", "line_no"])
-    return w.select("received", F.explode(F.split(F.col("value"), " ", -1)).alias("word")).where(F.col("word") != "")
-
-
-def tumbling_word_count(lines: DataFrame, interval: str = "3 seconds", watermark: str | None = "1 minute") -> DataFrame:
-    g = stream_words(lines, watermark=watermark).groupBy(F.window("received", interval).alias("w"), "word").agg(
-        F.count(F.lit(1)).alias("count"))
-    return g.select(F.col("w.start").alias("window_start"), "word", "count")
+    w = w.select("received", F.explode(F.split(F.col("value"), " ", -1)).alias("word")).where(F.col("word") != "")
+    return w.groupBy(F.window("received", interval)["start"].alias("window_start"), "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def sliding_word_count(lines: DataFrame, length: str = "6 seconds", slide: str = "3 seconds",
-                       watermark: str | None = "1 minute") -> DataFrame:
-    g = stream_words(lines, watermark=watermark).groupBy(F.window("received", length, slide).alias("w"), "word").agg(
-        F.count(F.lit(1)).alias("count"))
+def sliding_word_count(panes: DataFrame, length: str = "6 seconds", slide: str = "3 seconds") -> DataFrame:
+    """Word counts over sliding windows, from the panes of ``word_panes``."""
+    g = panes.groupBy(F.window("window_start", length, slide).alias("w"), "word").agg(F.sum("count").alias("count"))
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
-def running_word_count(lines: DataFrame, watermark: str | None = "1 minute") -> DataFrame:
-    return stream_words(lines, watermark=watermark).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-
-
 # ---- running ---------------------------------------------------------------------------
 
 def write_batch(df: DataFrame, batch_id: int, out: str) -> None:
@@ -74,30 +67,49 @@ def write_batch(df: DataFrame, batch_id: int, out: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(out))
 
 
-def run_stream(query: DataFrame, out: str, checkpoint: str, mode: str = "update",
-               batch: Callable[[DataFrame, int], DataFrame] | None = None, once: bool = True):
-    """Drive a streaming query into ``out`` with a checkpoint; returns the started query.
+def new_rows(df: DataFrame, batch_id: int, keys: Sequence[str], stored: str) -> DataFrame:
+    """The rows of a micro-batch whose keys no earlier batch has stored, each once.
 
-    Each micro-batch is written under its batch id (optionally transformed by ``batch``
-    first), so a batch replayed after a restart replaces its own output. With ``once``
-    the query processes what is available and stops.
+    Only stored keys within the batch's own range of each key column are read.
     """
+    df = df.dropDuplicates(list(keys))
+    ends = df.agg(*[f(k) for k in keys for f in (F.min, F.max)]).first()
+    if batch_id == 0 or any(e is None for e in ends):
+        return df
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keys).schema)
+    seen = df.sparkSession.read.schema(f"{schema}, {BATCH} bigint").parquet(stored).where(F.col(BATCH) < batch_id)
+    for i, key in enumerate(keys):
+        seen = seen.where(F.col(key).between(ends[2 * i], ends[2 * i + 1]))
+    return df.join(seen, list(keys), "left_anti")
+
+
+def run_stream(stream: DataFrame, folder: str, keys: Sequence[str], measure: Callable[[DataFrame], DataFrame], once: bool = True):
+    """Store ``measure`` of each micro-batch's new rows below ``folder``; returns the started query.
+
+    The folder also holds the checkpoint and the keys of all rows read, so a later run goes
+    on where this one stopped. A batch replayed after a restart replaces its own output.
+    With ``once`` the query processes what is available and stops.
+    """
+    nothing = stream.sparkSession.createDataFrame([], stream.schema)
+    write_batch(measure(nothing), -1, f"{folder}/out")
+
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(batch(df, batch_id) if batch else df, batch_id, out)
+        fresh = new_rows(df, batch_id, keys, f"{folder}/keys").persist()
+        write_batch(measure(fresh), batch_id, f"{folder}/out")
+        write_batch(fresh.select(*keys), batch_id, f"{folder}/keys")
+        fresh.unpersist()
 
-    writer = query.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    """Final state of an update-mode output: each key's row from its latest batch."""
-    changes = spark.read.parquet(out)
-    cols = [c for c in changes.columns if c not in (*keys, BATCH)]
-    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), BATCH).alias("_r"))
-    return last.select(*keys, "_r.*")
+def stored_rows(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
+    """What all batches stored below ``folder``, with the columns of ``like``; no rows if there were none."""
+    return spark.read.schema(like.schema).parquet(f"{folder}/out").select(like.columns)
 
 
-def appended_rows(spark: SparkSession, out: str) -> DataFrame:
-    """All rows of an append-style output."""
-    return spark.read.parquet(out).drop(BATCH)
+def stored_sums(spark: SparkSession, folder: str, like: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The measures of all batches, added up for each of ``keys``."""
+    rows = stored_rows(spark, folder, like)
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])

@@ -52,16 +52,8 @@ def parse_pass_records(records: DataFrame) -> DataFrame:
     return records.select(*records.columns, *parsed, reason.alias("reject_reason"))
 
 
-def distinct_records(records: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Each (topic, partition, offset) once; re-deliveries are exact copies.
-
-    On a stream, ``watermark`` bounds the de-duplication state by arrival time: copies
-    share their arrival time, so it is part of the key and old keys can be evicted. This
-    assumes records reach the stream in arrival order up to the watermark delay, as a
-    broker stamping append times delivers them; a record older than that may be dropped.
-    """
-    if watermark:
-        return records.withWatermark("arrival_time", watermark).dropDuplicates([*RECORD_KEYS, "arrival_time"])
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) once; re-deliveries are exact copies."""
     return records.dropDuplicates(RECORD_KEYS)
 
 
