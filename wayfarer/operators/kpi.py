@@ -79,6 +79,14 @@ def active_users(events: DataFrame) -> DataFrame:
     return distinct_per_group(events, F.col("en") == "e_pv", F.col("u_ud"), "active_users")
 
 
+def repeat_visitors(events: DataFrame) -> DataFrame:
+    """Distinct visitors with a page view who also had one on an earlier UTC day, on any platform."""
+    views = events.where((F.col("en") == "e_pv") & F.col("u_ud").isNotNull())
+    firsts = views.groupBy("u_ud").agg(F.min(F.to_date("s_time")).alias("_first"))
+    again = views.join(firsts, "u_ud").where(F.to_date("s_time") > F.col("_first"))
+    return distinct_per_group(again, F.lit(True), F.col("u_ud"), "repeat_visitors")
+
+
 def active_members(events: DataFrame, id_col: str = "u_mid") -> DataFrame:
     """Distinct member ids of page views having a member id and a platform."""
     cond = (F.col("en") == "e_pv") & ~is_blank(id_col) & ~is_blank("pl")

@@ -45,11 +45,18 @@ def passes_for_cars(passes: DataFrame, cars: DataFrame, start, end, car_col: str
 
 
 def passes_in_area(passes: DataFrame, start, end, area: str) -> DataFrame:
+    """Passes in the date range whose area id is exactly ``area``."""
     return passes_between(passes, start, end).where(F.col("area_id") == area)
 
 
 # ---- checkpoint summaries and health -------------------------------------------------
 
+def monitor_hourly_flow(passes: DataFrame) -> DataFrame:
+    """Passes per monitor and clock hour (UTC) of their time, all dates together."""
+    hour = F.hour("action_time").alias("hour")
+    return passes.groupBy("monitor_id", hour).agg(F.count(F.lit(1)).alias("passes"))
+
+
 def monitor_summary(passes: DataFrame) -> DataFrame:
     """Per monitor: distinct cameras seen (sorted, comma-joined), their number, and passes."""
     return passes.groupBy("monitor_id").agg(

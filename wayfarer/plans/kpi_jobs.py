@@ -75,6 +75,17 @@ ACTIVE_USERS_SQL = "with " + _dims_cte("en = 'e_pv' and u_ud is not null") + \
     f"select {_G}, count(distinct u_ud) as active_users from g group by {_GB}"
 
 
+def repeat_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Returning visitors per day: visitors with a page view who also had one on an earlier day."""
+    return K.repeat_visitors(_events(spark, root))
+
+
+REPEAT_VISITORS_SQL = "with " + _dims_cte(
+    "en = 'e_pv' and u_ud is not null and timezone('UTC', s_time)::date > (select min(timezone('UTC', x.s_time)::date) "
+    "from event_log x where x.en = 'e_pv' and x.u_ud = event_log.u_ud)") + \
+    f"select {_G}, count(distinct u_ud) as repeat_visitors from g group by {_GB}"
+
+
 def active_members(spark: SparkSession, root: str) -> DataFrame:
     """Active members per day: distinct member ids with a page view."""
     return K.active_members(_events(spark, root))

@@ -179,6 +179,27 @@ and car in (select car from watch_plates)
 """
 
 
+def passes_in_area(spark: SparkSession, root: str, area: str = "01", start: str = "2026-03-01", end: str = "2026-03-28") -> DataFrame:
+    """All passes of one area within a date range."""
+    return T.passes_in_area(_passes(spark, root), start, end, area)
+
+
+PASSES_IN_AREA_SQL = """
+select * from road_passes where date between date '2026-03-01' and date '2026-03-28' and area_id = '01'
+"""
+
+
+def monitor_hourly_flow(spark: SparkSession, root: str, start: str = "2026-03-01", end: str = "2026-03-28") -> DataFrame:
+    """Passes per checkpoint and clock hour over a date range: its flow profile."""
+    return T.monitor_hourly_flow(T.passes_between(_passes(spark, root), start, end))
+
+
+MONITOR_HOURLY_FLOW_SQL = """
+select monitor_id, hour(timezone('UTC', action_time))::int as hour, count(*) as passes
+from road_passes where date between date '2026-03-01' and date '2026-03-28' group by all
+"""
+
+
 def area_road_flow(spark: SparkSession, root: str) -> DataFrame:
     """Passes per area and road with the per-checkpoint breakdown."""
     return T.area_road_flow(_passes(spark, root), _areas(spark, root))
