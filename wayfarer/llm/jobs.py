@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.network import url_host
 from wayfarer.llm import (fingerprints, language_id, language_model, line_dedup, mixing, near_duplicates, packing, repeats, sharding,
                           vector_search)
+from wayfarer.llm.staging import stage
 from wayfarer.operators.sequence import global_rank
 from wayfarer.sources.tables import read_table
 
@@ -55,7 +56,7 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """The text of all web pages without the lines that many pages of their site share."""
     pages = read_table(spark, root, "pages").select("page_id", "url", url_host("url").alias("host"), line_dedup.page_text(F.col("html")).alias("text"))
-    return line_dedup.drop_boilerplate(pages, "host")
+    return line_dedup.drop_boilerplate(stage(pages, "page-text"), "host")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
