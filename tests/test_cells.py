@@ -93,3 +93,44 @@ def test_delete_cells_exposes_previous_version(spark):
                                     "mutation_id bigint, row_key string, family string, qualifier string, ts bigint, op string")
     got = [(r.row_key, r.ts, r.version, r.value) for r in delete_cells(cells, deletes).collect()]
     assert got == [("r", 1, 1, "a")]
+
+
+def test_cells_with_null_names_and_many_versions(spark):
+    log = [(i, "r", None, None, i, "put", f"v{i}") for i in range(50)]
+    log += [(50, "r", None, None, 0, "delete", None), (51, "s", "f", "q", 7, "put", "a"), (52, "s", "f", "q", 7, "put", None),
+            (53, "t", "f", "q", 1, "put", "a"), (54, "t", "f", "q", 0, "delete", None), (55, "t", "f", "q", 0, "delete_column", None),
+            (56, "t", "f", "q", 2, "put", "b")]
+    got = _got(apply_mutations(spark.createDataFrame(log, COLS)))
+    assert got == replay(log)
+    assert [r[3] for r in got if r[0] == "r"] == [47, 48]
+
+
+def test_put_cells_keeps_newest_versions_and_other_cells(spark):
+    from wayfarer.operators.cells import put_cells
+
+    schema = "row_key string, family string, qualifier string, ts bigint, value string"
+    cells = spark.createDataFrame([("r", "f", "q", 1, "a"), ("r", "f", "q", 2, "b"), ("s", "f", "q", 1, "other")], schema)
+    puts = spark.createDataFrame([("r", "f", "q", 2, "b2"), ("r", "f", "q", 3, "c")], schema)
+    assert _got(put_cells(cells, puts, 2)) == [("r", "f", "q", 2, 2, "b2"), ("r", "f", "q", 3, 1, "c"), ("s", "f", "q", 1, 1, "other")]
+
+
+def test_fruit_load_keeps_the_other_cells_of_the_table(spark, sf001, tmp_path):
+    from wayfarer.plans.text_jobs import fruit_to_cells
+    from wayfarer.sources import snapshots
+
+    store = str(tmp_path / "store")
+    old = [("kept", "info", "name", 1, "pear", 1)]
+    snapshots.commit(spark, store, {"cells": spark.createDataFrame(
+        old, "row_key string, family string, qualifier string, ts bigint, value string, version int")})
+    loaded = fruit_to_cells(spark, sf001, store)
+    stored = snapshots.current(spark, store, "cells")
+    assert loaded.count() > 0 and stored.where("version = 1").count() == loaded.count() + 1
+    assert stored.where("row_key = 'kept'").first().value == "pear"
+
+
+def test_range_read_pushes_the_key_filter_to_every_scan(spark, sf001):
+    from wayfarer.plans.cell_jobs import select_cells as job
+
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("GreaterThanOrEqual(row_key,1001)" in s for s in scans)

@@ -75,3 +75,18 @@ def test_rerunning_a_load_changes_nothing(spark):
     kpi_jobs.inbound_kpi_load(spark, root, store=store)
     again = {t: sorted(map(tuple, snapshots.current(spark, store, t).collect()), key=str) for t in first}
     assert again == first
+
+
+def test_loads_return_stored_facts_under_known_ids(spark, tmp_path):
+    from wayfarer.plans import kpi_jobs
+    from wayfarer.sources import snapshots
+
+    store = str(tmp_path / "store")
+    dims = {"dimension_platform": (["platform_name"], ["platform"])}
+    load = lambda rows: sorted(map(tuple, kpi_jobs._load(
+        spark, store, spark.createDataFrame(rows, "platform string, pv bigint"), dims, "facts", ["pv"]).collect()))
+    assert load([("web", 3), ("ios", 1)]) == [("ios", 1), ("web", 3)]
+    ids = {r.platform_name: r.id for r in snapshots.current(spark, store, "dimension_platform").collect()}
+    assert load([("web", 5), ("all", 6)]) == [("all", 6), ("ios", 1), ("web", 5)]
+    again = {r.platform_name: r.id for r in snapshots.current(spark, store, "dimension_platform").collect()}
+    assert again == ids | {"all": 3}

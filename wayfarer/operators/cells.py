@@ -33,20 +33,29 @@ def apply_mutations(log: DataFrame, max_versions: int = 3) -> DataFrame:
     the cell, of the row's family, or of the row present at that moment.
 
     A wide delete only matters through the last one that covers a cell, so the log is cut
-    at that point with joins on small per-cell, per-family and per-row tables, and the
-    remaining puts and deletes of each cell are folded with a JVM-side ``aggregate``
-    over at most ``max_versions`` versions of state.
+    at that point with joins on small per-cell, per-family and per-row tables. Cells without
+    a ``delete`` after it keep their newest puts, found by a top-n per cell however often the
+    cell is written. Only the others are folded, in order, with a JVM-side ``aggregate`` over
+    at most ``max_versions`` versions of state.
     """
-    log = log.dropDuplicates(["mutation_id"])
-    col_reset = log.where(F.col("op") == "delete_column").groupBy(*CELL).agg(F.max("mutation_id").alias("_r1"))
+    return _replay(log.dropDuplicates(["mutation_id"]), max_versions)
+
+
+def _replay(log: DataFrame, max_versions: int) -> DataFrame:
+    mutation, op = F.col("mutation_id"), F.col("op")
+    marks = (log.where(op.isin("delete", "delete_column")).groupBy(*[F.col(c).alias(f"_{c}") for c in CELL])
+             .agg(F.max(F.when(op == "delete_column", mutation)).alias("_r1"), F.max(F.when(op == "delete", mutation)).alias("_last_delete")))
     fam_reset = log.where(F.col("op") == "delete_family").groupBy("row_key", "family").agg(F.max("mutation_id").alias("_r2"))
     row_reset = log.where(F.col("op") == "delete_row").groupBy("row_key").agg(F.max("mutation_id").alias("_r3"))
     ops = log.where(F.col("op").isin("put", "delete"))
-    ops = (ops.join(col_reset, CELL, "left").join(fam_reset, ["row_key", "family"], "left")
+    ops = (ops.join(marks, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CELL], "left").join(fam_reset, ["row_key", "family"], "left")
            .join(row_reset, ["row_key"], "left"))
     cut = F.greatest("_r1", "_r2", "_r3")
-    ops = ops.where(cut.isNull() | (F.col("mutation_id") > cut))
-    per_cell = ops.groupBy(*CELL).agg(
+    ops = ops.where(cut.isNull() | (mutation > cut))
+    folds = F.coalesce(F.col("_last_delete") > F.coalesce(cut, F.col("_last_delete") - 1), F.lit(False))
+    newest = ops.where(~folds).groupBy(*CELL, "ts").agg(F.max(F.struct("mutation_id", "value"))["value"].alias("value"))
+    newest = with_versions(newest).where(F.col("version") <= max_versions)
+    per_cell = ops.where(folds).groupBy(*CELL).agg(
         F.array_sort(F.collect_list(F.struct("mutation_id", "op", "ts", "value"))).alias("_ops"))
 
     def step(state, x):
@@ -59,8 +68,9 @@ def apply_mutations(log: DataFrame, max_versions: int = 3) -> DataFrame:
 
     final = per_cell.select(*CELL, F.aggregate("_ops", F.array().cast(_VERSIONS), step).alias("_v"))
     cells = final.select(*CELL, F.posexplode("_v").alias("_i", "_c"))
-    return cells.select(*CELL, F.col("_c.ts").alias("ts"), (F.col("_i") + 1).cast("int").alias("version"),
-                        F.col("_c.value").alias("value"))
+    folded = cells.select(*CELL, F.col("_c.ts").alias("ts"), (F.col("_i") + 1).cast("int").alias("version"),
+                          F.col("_c.value").alias("value"))
+    return folded.unionByName(newest)
 
 
 def select_cells(cells: DataFrame, keys: DataFrame | None = None, start: str | None = None, stop: str | None = None,
@@ -104,8 +114,6 @@ def delete_cells(cells: DataFrame, deletes: DataFrame, max_versions: int = 3) ->
     The cells are taken as puts that happened before the deletes, so deleting the latest
     version exposes the one before it.
     """
-    base = cells.select(*CELL, "ts", "value").withColumn("op", F.lit("put"))
-    w = Window.orderBy(*CELL, "ts")
-    puts = base.withColumn("mutation_id", F.row_number().over(w).cast("bigint") - F.lit(1 << 62))
-    dels = deletes.select("mutation_id", *CELL, "ts", "op", F.lit(None).cast("string").alias("value"))
-    return apply_mutations(puts.unionByName(dels), max_versions)
+    puts = cells.select(F.lit(-(1 << 62)).alias("mutation_id"), *CELL, "ts", F.lit("put").alias("op"), "value")
+    dels = deletes.dropDuplicates(["mutation_id"]).select("mutation_id", *CELL, "ts", "op", F.lit(None).cast("string").alias("value"))
+    return _replay(puts.unionByName(dels), max_versions)

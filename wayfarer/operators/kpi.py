@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.network import url_host
 from wayfarer.functions.values import blank_to, is_blank
+from wayfarer.operators.sequence import global_rank
 
 ALL = "all"
 UNKNOWN = "unknown"
@@ -255,8 +256,8 @@ def resolve_dimension(names: DataFrame, existing: DataFrame | None, name_cols: s
     """Get-or-create surrogate ids: existing (name, id) pairs are kept, new names get ids
     above the current maximum, in name order.
 
-    A dimension holds one row per distinct value, so numbering its new names in one
-    ordered window is bounded by the dimension's cardinality, not by the events.
+    New names are numbered by a distributed sort, as a dimension such as the referring
+    hosts grows with the events.
     """
     cols = [name_cols] if isinstance(name_cols, str) else list(name_cols)
     new = names.select(*cols).where(F.col(cols[0]).isNotNull()).distinct()
@@ -267,7 +268,7 @@ def resolve_dimension(names: DataFrame, existing: DataFrame | None, name_cols: s
         cond = [new[c].eqNullSafe(base[c]) for c in cols]
         new = new.join(base.select(*cols), cond, "left_anti")
         top = base.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
-    numbered = new.withColumn(id_col, (F.lit(top) + F.row_number().over(Window.orderBy(*cols))).cast("int"))
+    numbered = global_rank(new, [F.col(c) for c in cols], id_col).withColumn(id_col, (F.lit(top) + F.col(id_col)).cast("int"))
     return numbered if base is None else base.unionByName(numbered)
 
 

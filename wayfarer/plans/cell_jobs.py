@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfarer.operators import cells as C
 from wayfarer.operators import feed as G
@@ -36,8 +37,12 @@ from (select distinct * from cell_log where op = 'put') group by all
 
 def select_cells(spark: SparkSession, root: str, start: str = "1001", stop: str = "2100", family: str = "info",
                  versions: int = 1) -> DataFrame:
-    """Cells of one family over a half-open row-key range, newest version only."""
-    cells = C.apply_mutations(_log(spark, root), 3)
+    """Cells of one family over a half-open row-key range, newest version only.
+
+    A mutation touches one row key, so only the log of the range is read and replayed.
+    """
+    log = _log(spark, root).where((F.col("row_key") >= start) & (F.col("row_key") < stop))
+    cells = C.apply_mutations(log, 3)
     return C.select_cells(cells, start=start, stop=stop, family=family, versions=versions).select(
         "row_key", "qualifier", "ts", "value")
 
@@ -50,9 +55,9 @@ def _activity(spark: SparkSession, root: str) -> DataFrame:
 def publish_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store every post under its author-and-time id and fan it out to followers' inboxes."""
     activity = _activity(spark, root)
-    posts = G.publish_posts(activity)
     path = out or run_folder(spark, "publish_posts")
-    save_table(posts, f"{path}/posts")
+    save_table(G.publish_posts(activity), f"{path}/posts")
+    posts = spark.read.parquet(f"{path}/posts")
     save_table(G.feed_inboxes(posts, G.follow_graph(activity)), f"{path}/inbox")
     return posts
 

@@ -279,23 +279,28 @@ def _join_measures(frames: list[DataFrame], keys: list[str], measures: list[str]
 
 
 def _load(spark: SparkSession, store: str, measures: DataFrame, dims: dict[str, tuple[list[str], list[str]]],
-          fact: str, measure_cols: list[str]) -> None:
-    """Resolve dimension ids, upsert the fact rows by ids keeping ``created``, and commit."""
-    tables = {}
-    facts = measures
-    id_cols = []
+          fact: str, measure_cols: list[str]) -> DataFrame:
+    """Resolve dimension ids, upsert the fact rows by ids keeping ``created``, and commit.
+
+    Returns the stored fact table with the natural keys in place of the ids.
+    """
+    resolved = {}
     for dim, (natural, cols) in dims.items():
         names = measures.select(*[F.col(c).alias(n) for c, n in zip(cols, natural)])
-        resolved = K.resolve_dimension(names, snapshots.current(spark, store, dim), natural)
-        tables[dim] = resolved
-        id_col = f"{dim}_id"
-        ids = resolved.select(*[F.col(n).alias(c) for c, n in zip(cols, natural)], F.col("id").alias(id_col))
-        facts = facts.join(ids, [facts[c].eqNullSafe(ids[c]) for c in cols]).drop(*[ids[c] for c in cols])
-        id_cols.append(id_col)
-    facts = facts.select(*id_cols, *measure_cols).withColumn("created", F.current_date())
+        resolved[dim] = K.resolve_dimension(names, snapshots.current(spark, store, dim), natural)
+    paths = snapshots.commit(spark, store, resolved)
+    ids = {f"{dim}_id": spark.read.parquet(paths[dim]).select(*[F.col(n).alias(c) for c, n in zip(cols, natural)], F.col("id").alias(f"{dim}_id"))
+           for dim, (natural, cols) in dims.items()}
+    facts = measures
+    for (_, cols), known in zip(dims.values(), ids.values()):
+        facts = facts.join(known, [facts[c].eqNullSafe(known[c]) for c in cols]).drop(*[known[c] for c in cols])
+    facts = facts.select(*ids, *measure_cols).withColumn("created", F.current_date())
     existing = snapshots.current(spark, store, fact)
-    tables[fact] = facts if existing is None else K.upsert(existing, facts, id_cols, measure_cols)
-    snapshots.commit(spark, store, tables)
+    updated = facts if existing is None else K.upsert(existing, facts, list(ids), measure_cols)
+    stored = spark.read.parquet(snapshots.commit(spark, store, {fact: updated})[fact])
+    for id_col, known in ids.items():
+        stored = stored.join(known, id_col)
+    return stored.select(*[c for _, cols in dims.values() for c in cols], *measure_cols)
 
 
 USER_MEASURES = ["new_install_users", "active_users", "active_members", "new_members", "sessions", "sessions_length"]
@@ -309,10 +314,11 @@ def daily_measures(events: DataFrame) -> DataFrame:
     return _join_measures(frames, K.GROUP, BROWSER_MEASURES)
 
 
-def _staged_measures(spark: SparkSession, events: DataFrame, store: str) -> DataFrame:
+def _staged(measures: DataFrame, store: str) -> DataFrame:
+    """Compute measures once; dimensions and facts are then built from the stored rows."""
     path = f"{store}/_staging/{uuid.uuid4().hex}"
-    daily_measures(events).write.parquet(path)
-    return spark.read.parquet(path)
+    measures.write.parquet(path)
+    return measures.sparkSession.read.parquet(path)
 
 
 def _platform_rows(measures: DataFrame) -> DataFrame:
@@ -335,20 +341,17 @@ def daily_kpi_load(spark: SparkSession, root: str, store: str | None = None) ->
     """
     events = _events(spark, root)
     store = store or run_folder(spark, "kpi_store")
-    measures = _staged_measures(spark, events, store)
-    user = _platform_rows(measures)
-    _load(spark, store, user, _USER_DIMS, "stats_user", USER_MEASURES)
+    measures = _staged(daily_measures(events), store)
     _load(spark, store, _browser_rows(measures), _BROWSER_DIMS, "stats_device_browser", BROWSER_MEASURES)
-    return user
+    return _load(spark, store, _platform_rows(measures), _USER_DIMS, "stats_user", USER_MEASURES)
 
 
 def daily_browser_kpi_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load the browser-grain KPI table, with page views, by dimension ids."""
     events = _events(spark, root)
     store = store or run_folder(spark, "kpi_store")
-    browser = _browser_rows(_staged_measures(spark, events, store))
-    _load(spark, store, browser, _BROWSER_DIMS, "stats_device_browser", BROWSER_MEASURES)
-    return browser
+    browser = _browser_rows(_staged(daily_measures(events), store))
+    return _load(spark, store, browser, _BROWSER_DIMS, "stats_device_browser", BROWSER_MEASURES)
 
 
 def hourly_kpi_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -358,11 +361,9 @@ def hourly_kpi_load(spark: SparkSession, root: str, store: str | None = None) ->
              (K.hourly_sessions(events), K.HOURLY_KPIS["sessions"]),
              (K.hourly_session_length(events), K.HOURLY_KPIS["session_length"])]
     rows = reduce(DataFrame.unionByName, [df.withColumn("kpi", F.lit(name)) for df, name in parts])
-    rows = rows.select("day", "platform", "kpi", *K.HOURS)
     store = store or run_folder(spark, "kpi_store")
-    _load(spark, store, rows, {"dimension_date": (["calendar"], ["day"]), "dimension_platform": (["platform_name"], ["platform"]),
-                               "dimension_kpi": (["kpi_name"], ["kpi"])}, "stats_hourly", K.HOURS)
-    return rows
+    rows = _staged(rows.select("day", "platform", "kpi", *K.HOURS), store)
+    return _load(spark, store, rows, dict(_USER_DIMS, dimension_kpi=(["kpi_name"], ["kpi"])), "stats_hourly", K.HOURS)
 
 
 def inbound_kpi_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -371,10 +372,8 @@ def inbound_kpi_load(spark: SparkSession, root: str, store: str | None = None) -
     keys = ["day", "platform", "inbound"]
     rows = K.inbound_stats(events).join(K.inbound_bounces(events), keys).select(*keys, "active_users", "sessions", "bounce_sessions")
     store = store or run_folder(spark, "kpi_store")
-    _load(spark, store, rows, {"dimension_date": (["calendar"], ["day"]), "dimension_platform": (["platform_name"], ["platform"]),
-                               "dimension_inbound": (["inbound_name"], ["inbound"])},
-          "stats_inbound", ["active_users", "sessions", "bounce_sessions"])
-    return rows
+    return _load(spark, store, _staged(rows, store), dict(_USER_DIMS, dimension_inbound=(["inbound_name"], ["inbound"])),
+                 "stats_inbound", ["active_users", "sessions", "bounce_sessions"])
 
 
 def _measures_sql(keys: list[str], grain: str, measures: dict[str, tuple[str, bool]]) -> str:

@@ -1,8 +1,7 @@
 """Task-driven traffic reports: each report request names its dates and parameters.
 
-The task table holds report requests, not data; its rows are read on the driver (at
-most ``MAX_TASKS``) to build one plan per task, and each plan scans only the task's
-date range of the pass table. Written rows are stamped with their task id.
+The task table holds report requests, not data; its rows are read on the driver to build
+one plan per task, and each plan scans only the task's date range of the pass table. Written rows are stamped with their task id.
 """
 
 from __future__ import annotations

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import text as X
+from wayfarer.operators.cells import CELL, put_cells, with_versions
 from wayfarer.session import run_folder, use_utc
+from wayfarer.sources import snapshots
 from wayfarer.sources.sinks import write_by_bucket, write_delimited, write_sorted_delimited
-from wayfarer.sources.tables import read_table, save_table
+from wayfarer.sources.tables import read_table
 from wayfarer.sources.text import landed
 
 
@@ -108,12 +110,21 @@ select province, rank, ad, clicks from (
 """
 
 
-def fruit_to_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Bulk-load tab-separated fruit rows as cells of family ``info`` in the versioned table."""
+def fruit_to_cells(spark: SparkSession, root: str, store: str | None = None, max_versions: int = 3) -> DataFrame:
+    """Bulk-load tab-separated fruit rows as cells of family ``info`` in the versioned table.
+
+    The table is ``cells`` in ``store``. Its other cells stay, and a loaded cell keeps its
+    newest ``max_versions``. Returns what the table now holds as the newest version of the
+    loaded cells.
+    """
     lines = _lines(spark, root, "fruit")
     cells = X.rows_to_cells(X.fruit_rows(lines), "id", "info", ["name", "color"], ts="ts")
-    save_table(cells, out or run_folder(spark, "fruit_to_cells"))
-    return cells.select("row_key", "family", "qualifier", "value")
+    store = store or run_folder(spark, "fruit_to_cells")
+    stored = snapshots.current(spark, store, "cells")
+    merged = with_versions(cells) if stored is None else put_cells(stored, cells, max_versions)
+    snapshots.commit(spark, store, {"cells": merged})
+    newest = snapshots.current(spark, store, "cells").where("version = 1")
+    return newest.join(cells, CELL, "left_semi").select(*CELL, "value")
 
 
 FRUIT_TO_CELLS_SQL = """
