@@ -114,3 +114,24 @@ def test_conversion_rates_are_exact_at_large_counts(spark):
 
     counts = spark.createDataFrame([("a", 1, 10_000_000), ("a,b", 2, 2_849_999), ("a,b,c", 3, 1_424_999)], "prefix string, steps int, match_count bigint")
     assert [str(r.rate) for r in route_conversion(counts).orderBy("prefix").collect()] == ["0.28", "0.50"]
+
+
+def test_packed_fields_change_only_where_they_exist(spark):
+    from wayfarer.functions.packed import pack_fields, unpack_fields, update_fields
+
+    rows = spark.createDataFrame([("b=2|a=1|a=3|broken|c=",), ("",), (None,)], "t string")
+    fields = update_fields(unpack_fields("t"), {"a": "9", "new": "0"})
+    assert [r[0] for r in rows.select(pack_fields(fields)).collect()] == ["a=9|b=2|c=", "", None]
+
+
+def test_text_folders_give_one_row_a_line(spark, tmp_path):
+    from wayfarer.sources.text import read_lines, read_log_day_folder
+
+    day = tmp_path / "2026-03-01"
+    day.mkdir()
+    (day / "one.log").write_text("a b\n\nc\n")
+    (day / "two.log").write_text("d")
+    assert sorted(r.value for r in read_lines(spark, str(day)).collect()) == ["", "a b", "c", "d"]
+    assert read_log_day_folder(spark, str(tmp_path), "2026-03-01").count() == 4
+    with pytest.raises(ValueError):
+        read_log_day_folder(spark, str(tmp_path), "2026-3-1")
