@@ -252,6 +252,13 @@ def test_lines_of_many_pages_of_a_site_go(spark):
     assert line_dedup.drop_boilerplate(df.limit(0), "host").count() == 0
 
 
+def test_copies_of_a_page_keep_their_lines(spark):
+    pages = [(i, "site", f"Menu\ntext {i}") for i in range(20)] + [(20 + i, "site", "Menu\nmuch copied\n" + "\n" * i + "to its end") for i in range(15)]
+    df = spark.createDataFrame(pages, "page_id long, host string, text string")
+    got = {r.page_id: r.text for r in line_dedup.drop_boilerplate(df, "host").collect()}
+    assert got[3] == "text 3" and got[20] == "much copied\nto its end" and got[22] == "much copied\n\n\nto its end"
+
+
 def test_fingerprints_are_equal_for_equal_texts_and_alike_for_edits(spark, docs, texts):
     marks = {r.doc_id: r.f for r in docs.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("f")).collect()}
     for i, a in enumerate(texts):

@@ -2,6 +2,7 @@
 
 For each site, the number of pages that hold a line is divided by the number of its pages.
 Lines above a ratio are menus, notices and footers, and go from every page of that site.
+Pages with the same lines count as one, so a text does not become boilerplate by being copied.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ def _lines(text: Column) -> Column:
 
 
 def _line_keys(text: Column) -> Column:
-    """Hashes of the lines, null for a blank line, which is never boilerplate."""
-    return F.transform(_lines(text), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+    """Hashes of the distinct lines; a blank line has none, as it is never boilerplate."""
+    lines = F.filter(F.transform(_lines(text), lambda line: F.trim(line)), lambda line: line != "")
+    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
 
 
 def boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: float = BOILERPLATE_RATIO,
@@ -33,20 +35,20 @@ def boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: float =
     A page holds at most all of its lines, so a host has at most (lines per page / ratio) of
     these: the result stays small whatever the number of pages.
     """
-    rows = pages.select(F.col(host).alias("host"), F.col(text).alias("text")).where("host IS NOT NULL AND text IS NOT NULL")
-    totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
-    held = (rows.select("host", F.explode(F.array_distinct(_line_keys(F.col("text")))).alias("line"))
-            .where("line IS NOT NULL").groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line")))
+    rows = pages.select(F.col(host).alias("host"), _line_keys(F.col(text)).alias("lines")).where("host IS NOT NULL AND lines IS NOT NULL")
+    texts = stage(rows.groupBy("host", F.xxhash64("lines").alias("text")).agg(F.first("lines").alias("lines")), "distinct-texts")
+    totals = texts.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
+    held = texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"))
     common = held.where(F.col("with_line") > ratio * least_pages).join(totals, "host").where(F.col("with_line") > F.col("pages") * ratio)
     return common.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
 def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: float = BOILERPLATE_RATIO,
                      least_pages: int = LEAST_PAGES) -> DataFrame:
-    """Rewrite ``text`` without the lines that more than ``ratio`` of its host's pages hold.
+    """Rewrite ``text`` without the lines that more than ``ratio`` of its host's distinct pages hold.
 
     Rows, their number and all other columns stay. A line counts once a page, without the
-    space around it; blank lines stay. Rows with a null host or a null text are unchanged.
+    space around it, and copies of a page count once; blank lines stay. Rows with a null host or a null text are unchanged.
     """
     common = stage(boilerplate(pages, host, text, ratio, least_pages), "boilerplate")
     common = common.select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
