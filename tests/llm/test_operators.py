@@ -252,6 +252,13 @@ def test_lines_of_many_pages_of_a_site_go(spark):
     assert line_dedup.drop_boilerplate(df.limit(0), "host").count() == 0
 
 
+def test_small_sites_lose_their_menu_too(spark):
+    pages = [(i, f"site {i % 4}", f"Menu\ntext {i}\nby {i // 8}") for i in range(16)] + [(20 + i, "pair", f"Menu\ntext {i}") for i in range(2)]
+    df = spark.createDataFrame(pages, "page_id long, host string, text string")
+    got = {r.page_id: r.text for r in line_dedup.drop_boilerplate(df, "host").collect()}
+    assert got == {i: f"text {i}\nby {i // 8}" for i in range(16)} | {20: "Menu\ntext 0", 21: "Menu\ntext 1"}
+
+
 def test_copies_of_a_page_keep_their_lines(spark):
     pages = [(i, "site", f"Menu\ntext {i}") for i in range(20)] + [(20 + i, "site", "Menu\nmuch copied\n" + "\n" * i + "to its end") for i in range(15)]
     df = spark.createDataFrame(pages, "page_id long, host string, text string")

@@ -14,8 +14,8 @@ from wayfarer.llm.staging import stage
 from wayfarer.operators.joins import broadcast_if_bounded
 
 BOILERPLATE_RATIO = 0.1
-#: Sites with fewer pages keep all lines: a share of a few pages says nothing.
-LEAST_PAGES = 20
+#: A line that fewer distinct pages hold stays, however few pages its site has.
+LEAST_PAGES = 3
 
 
 def _lines(text: Column) -> Column:
@@ -33,13 +33,13 @@ def boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: float =
     """One row per host that has boilerplate: the host and the hashes of such lines.
 
     A page holds at most all of its lines, so a host has at most (lines per page / ratio) of
-    these: the result stays small whatever the number of pages.
+    these, however many pages it has.
     """
     rows = pages.select(F.col(host).alias("host"), _line_keys(F.col(text)).alias("lines")).where("host IS NOT NULL AND lines IS NOT NULL")
     texts = stage(rows.groupBy("host", F.xxhash64("lines").alias("text")).agg(F.first("lines").alias("lines")), "distinct-texts")
-    totals = texts.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
+    totals = texts.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     held = texts.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"))
-    common = held.where(F.col("with_line") > ratio * least_pages).join(totals, "host").where(F.col("with_line") > F.col("pages") * ratio)
+    common = held.where(F.col("with_line") >= least_pages).join(totals, "host").where(F.col("with_line") > F.col("pages") * ratio)
     return common.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
@@ -47,8 +47,9 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: flo
                      least_pages: int = LEAST_PAGES) -> DataFrame:
     """Rewrite ``text`` without the lines that more than ``ratio`` of its host's distinct pages hold.
 
-    Rows, their number and all other columns stay. A line counts once a page, without the
-    space around it, and copies of a page count once; blank lines stay. Rows with a null host or a null text are unchanged.
+    A line that fewer than ``least_pages`` distinct pages hold stays. Rows, their number and
+    all other columns stay. A line counts once a page, without the space around it, and copies
+    of a page count once; blank lines stay. Rows with a null host or a null text are unchanged.
     """
     common = stage(boilerplate(pages, host, text, ratio, least_pages), "boilerplate")
     common = common.select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
