@@ -170,6 +170,21 @@ def test_highest_products_match_all_pairs(spark):
     assert vector_search.highest_products(vectors.limit(0), few, 5).count() == 0
 
 
+def test_all_passes_of_a_search_use_the_same_rings(spark, monkeypatch):
+    def anywhere(top: float) -> list:
+        return sorted(x / 2**32 * top for x in np.frombuffer(os.urandom(4 * (vector_search.RINGS - 1)), np.uint32).tolist())
+
+    draw = np.random.default_rng(6)
+    v = np.floor(draw.normal(0, 100, (2_000, 4)))
+    vectors = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(v)], "vec_id long, v array<double>")
+    monkeypatch.setattr(F, "percentile_approx", lambda column, shares: F.udf(anywhere, "array<double>")(F.max(column)))
+    got = vector_search.highest_products(vectors, vectors.where("vec_id % 10 = 0"), 5).collect()
+    products = v[::10] @ v.T
+    products[np.arange(200), np.arange(0, 2_000, 10)] = -np.inf
+    best = -np.sort(-products, axis=1)[:, :5]
+    assert sorted((r.query_id, r["rank"], r.score) for r in got) == [(10 * q, k + 1, s) for q, row in enumerate(best) for k, s in enumerate(row)]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_packed_pieces_hold_every_token_once(docs, texts, no_docs):
     from tokenizers import Tokenizer

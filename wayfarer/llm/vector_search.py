@@ -68,6 +68,7 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
 
     keyed = stage(vectors.mapInArrow(key, "vec_id long, v array<double>, pivot long, distance double"), "index")
     cuts = keyed.groupBy("pivot").agg(F.percentile_approx("distance", [i / RINGS for i in range(1, RINGS)]).alias("cuts"))
+    cuts = stage(cuts, "cuts")  # approximate, so a second computation could cut elsewhere
     ringed = keyed.join(F.broadcast(cuts), "pivot")  # at most PIVOTS rows
     ringed = ringed.withColumn("ring", F.col("pivot") * RINGS + F.size(F.filter("cuts", lambda c: c < F.col("distance")))).drop("cuts")
     rings = ringed.groupBy("ring").agg(F.min("distance").alias("low"), F.max("distance").alias("high"), F.count("vec_id").alias("n"))
