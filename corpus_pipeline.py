@@ -17,8 +17,11 @@ from wayfarer.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents written in a language; those without a letter go, and ``lang`` is filled where it is null."""
-    found = language_id.predict(docs, language_id.train(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    """Drop the documents without a letter and fill ``lang`` where it is null.
+
+    Where no document names its language there is nothing to learn from, and ``lang`` becomes ``und``.
+    """
+    found = language_id.predict(docs.where(F.col("text").rlike(r"\p{L}")), language_id.train(docs))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -7,6 +7,13 @@ import pytest
 import corpus_pipeline
 
 
+def test_documents_without_a_known_language_stay(spark):
+    rows = [(1, "Some words.", None), (2, "été", None), (3, "12 ...", None), (4, None, "en"), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in got) == [(1, "Some words.", "und"), (2, "été", "und")]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_stages_keep_their_contract(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
