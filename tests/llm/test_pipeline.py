@@ -25,3 +25,4 @@ def test_stages_keep_their_contract(spark, odd):
         left = docs.select("doc_id").distinct().count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
     assert packed.select("doc_id").distinct().count() == left
+    assert packed.where("size(ids) = length").count() == packed.count()

@@ -14,7 +14,6 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -157,9 +156,10 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GRO
     groups = max(1, -(-pieces.count() // group_pieces))
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        bins, offsets = first_fit_decreasing(rows["length"].to_numpy(), size)
-        return rows.assign(sequence_id=(rows["_group"].to_numpy() << 32) + bins, offset=offsets).drop(columns="_group")
+    def place(rows: pa.Table) -> pa.Table:
+        bins, offsets = first_fit_decreasing(rows.column("length").to_numpy(), size)
+        sequences = (rows.column("_group").to_numpy() << 32) + bins
+        return rows.drop_columns("_group").append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("_group").applyInPandas(place, f"{kept}, sequence_id long, offset long")
+    return dealt.groupBy("_group").applyInArrow(place, f"{kept}, sequence_id long, offset long")
