@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.network import url_host
-from wayfarer.llm import (fingerprints, language_id, language_model, line_dedup, mixing, near_duplicates, packing, repeats, sharding,
-                          vector_search)
+from wayfarer.llm import (clusters, codebooks, decontamination, fingerprints, language_id, language_model, line_dedup, mixing,
+                          near_duplicates, packing, repeats, sharding, vector_search)
 from wayfarer.llm.staging import stage
+from wayfarer.operators.joins import broadcast_if_bounded
 from wayfarer.operators.sequence import global_rank
 from wayfarer.sources.tables import read_table
 
@@ -101,3 +102,31 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The mixed stream of all documents: which are read, how often, and in what place."""
     return mixing.mix(read_table(spark, root, "documents")).select("doc_id", "source", "pass", "position")
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Code every embedding in 16 bytes; with the error of each code and of all embeddings of a label."""
+    coded, books = codebooks.compress(read_table(spark, root, "embeddings").select("vec_id", "label", F.col("embedding").alias("v")))
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(broadcast_if_bounded(errors), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster the embeddings of 64 components around 16 centroids, with the squared distances in each cluster."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("v"))
+    found, centroids = clusters.cluster(vectors, size=64)
+    sums = found.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia")).collect()  # one row a centroid
+    marks = [(r.cluster, r.cluster_inertia, clusters.centroid_sha256(centroids[r.cluster])) for r in sums]
+    whole = sum(r.cluster_inertia or 0 for r in sums)
+    marks = spark.createDataFrame(marks, "cluster int, cluster_inertia bigint, centroid_sha256 string")
+    return found.join(F.broadcast(marks), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(whole).cast("bigint").alias("inertia"), "centroid_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Find the words of all documents that repeat ten words of a benchmark item in a row."""
+    found = decontamination.find_leaks(read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "benchmark"))
+    n_hit = decontamination.leaked_words(F.col("leaks"))
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("leaked_items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("leaked_items", ",").cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))

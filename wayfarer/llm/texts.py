@@ -73,12 +73,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split texts into hashed words; ``lower`` folds the letters A-Z first."""
+def words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = _GAP) -> Words:
+    """Split texts into hashed words; ``lower`` folds the letters A-Z first, ``gaps`` marks the bytes between words."""
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    gap = _GAP[data]
+    gap = gaps[data]
     filled = offsets[:-1] < offsets[1:]
     before, after = np.ones_like(gap), np.ones_like(gap)
     before[1:], after[:-1] = gap[:-1], gap[1:]
