@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -23,6 +24,30 @@ def test_stages_keep_their_contract(spark, odd):
         assert docs.columns == columns, name
         assert docs.count() > 0.8 * left
         left = docs.select("doc_id").distinct().count()
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd)
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd).cache()
     assert packed.select("doc_id").distinct().count() == left
     assert packed.where("size(ids) = length").count() == packed.count()
+    readings = packed.groupBy("doc_id", "reading", "doc_tokens").agg(F.sum("length").alias("held"))
+    assert readings.count() == docs.count() and readings.where("held <> doc_tokens").isEmpty()
+    assert packed.select("doc_id", "lang", "source").distinct().exceptAll(docs.select("doc_id", "lang", "source").distinct()).isEmpty()
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_languages_and_the_mix_reach_the_sequences(spark, tmp_path):
+    """Invented texts of a large and a small source, half of them without a language."""
+    rows = [(i, f"{'alpha beta gamma' if i % 2 else 'мир дом лес'} {i} {i * 7} {i * 13}", ("aa" if i % 2 else "bb") if i % 4 < 2 else None,
+             "small" if i % 10 == 0 else "large", 0) for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    got = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "lang", "source", "reading").distinct().collect()
+    assert {(r.doc_id % 2, r.lang) for r in got} == {(1, "aa"), (0, "bb")}
+    read = {r.doc_id: 0 for r in got}
+    for r in got:
+        read[r.doc_id] += 1
+    assert {n for i, n in read.items() if i % 10 == 0} == {2} and {n for i, n in read.items() if i % 10} == {1}
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
