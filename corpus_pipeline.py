@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes and returns the columns of ``documents``; the last returns the pieces of
-documents with their token ids and their place in the training sequences. What a stage
-returns is stored before the next one reads it.
+documents with their token ids, their place in the training sequences, and the language and
+source of their document. What a stage returns is stored before the next one reads it.
 """
 
 from __future__ import annotations
@@ -42,8 +42,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every document in sequences of 2048; ``ids`` holds those of each piece."""
-    return packing.pack(packing.document_pieces(docs, default_tokenizer(), with_ids=True))
+    """Place the tokens of every document in sequences of 2048; ``ids`` holds those of each piece.
+
+    A document that is read twice has the pieces of both readings, told apart by ``reading``.
+    """
+    docs = docs.withColumn("reading", F.monotonically_increasing_id())
+    return packing.pack(packing.document_pieces(docs, default_tokenizer(), with_ids=True, keep=("reading", "lang", "source")))
 
 
 STAGES = [
