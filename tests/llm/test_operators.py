@@ -260,7 +260,9 @@ def test_a_weight_change_moves_rows_only_into_the_subtree_that_grew(spark):
 def test_lines_of_many_pages_of_a_site_go(spark):
     pages = [(i, "big", f"Menu\n text {i}\n\nsecond {i % 15}\n menu end ") for i in range(40)]
     pages += [(50 + i, "small", "Menu\nsame") for i in range(5)] + [(60, None, "Menu\nx"), (61, "big", None), (62, "big", "")]
-    df = spark.createDataFrame(pages, "page_id long, host string, text string").withColumn("lines", F.lit(1))
+    df = spark.createDataFrame(pages, "page_id long, host string, text string")
+    df = df.withColumns({"lines": F.lit(1), "page": F.lit(2), "_host": F.lit("clash"), "_lines": F.lit("clash")})
+    assert line_dedup.drop_boilerplate(df, "host").columns == df.columns
     got = {r.page_id: r.text for r in line_dedup.drop_boilerplate(df, "host").collect()}
     assert got[3] == " text 3\n\nsecond 3" and got[50] == "Menu\nsame" and got[60] == "Menu\nx" and got[61] is None and got[62] == ""
     assert len(got) == len(pages)
@@ -295,6 +297,15 @@ def test_fingerprints_are_equal_for_equal_texts_and_alike_for_edits(spark, docs,
     assert before[0] != after[0] and before[1] == after[1]
 
 
+def test_edits_are_located_by_section_and_paragraph(spark):
+    old = "One.\nTwo two.\n\nThree.\nFour.\n\nFive."
+    edits = {old: [], old.replace("Two two", "Two"): [(0, 1)], "New.\n\n" + old: [(0, 0)], old.replace("Three.\n", ""): [],
+             old.replace("Four", "4") + " Six.": [(1, 1), (2, 0)], "": []}
+    pairs = spark.createDataFrame([(old, new) for new in edits], "a string, b string")
+    places = fingerprints.changed_paragraphs(*(fingerprints.fingerprint(F.col(c)) for c in "ab"))
+    assert {r.b: [tuple(p) for p in r.places] for r in pairs.select("b", places.alias("places")).collect()} == edits
+
+
 def test_mixed_weights_meet_the_limit_and_the_entropy(spark, no_docs):
     rows = [(i, "w " * (i % 9 + 1), None if i % 100 == 0 else "abbcccccccc"[i % 11]) for i in range(6_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("pass", F.lit("clash"))

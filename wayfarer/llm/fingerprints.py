@@ -47,3 +47,28 @@ def likeness(a: Column, b: Column) -> Column:
     total = F.size(one) + F.size(other)
     return (F.when(F.substring(a, 1, 32) == F.substring(b, 1, 32), 1.0).when(total == 0, 0.0)
             .otherwise(2.0 * F.size(F.array_intersect(one, other)) / total))
+
+
+def _sections(mark: Column) -> Column:
+    """The sections of a fingerprint: number, digest and the texts of their paragraphs' nodes."""
+    below = F.split(F.substring(mark, 34, 1 << 30), ";", -1)
+    return F.transform(below, lambda s, i: F.struct(i.alias("section"), F.substring(s, 1, 8).alias("digest"),
+                                                    F.split(F.substring(s, 10, 1 << 30), "/", -1).alias("paragraphs")))
+
+
+def changed_paragraphs(old: Column, new: Column) -> Column:
+    """The paragraphs in the text of fingerprint ``new`` that the text of ``old`` does not hold.
+
+    Returns an array of (section, paragraph), both counted from 0, the paragraph within its
+    section. The trees are compared from the root down, and only sections whose digests are new
+    are looked into. A paragraph that only moved does not count; those that were removed are
+    found with the arguments swapped. Equal texts give an empty array.
+    """
+    before, after = _sections(old), _sections(new)
+    sections = F.transform(before, lambda s: s["digest"])
+    known = F.flatten(F.transform(before, lambda s: F.transform(s["paragraphs"], lambda p: F.substring(p, 1, 8))))
+    differing = F.filter(after, lambda s: ~F.array_contains(sections, s["digest"]))
+    places = F.flatten(F.transform(differing, lambda s: F.transform(s["paragraphs"], lambda p, i: F.struct(
+        s["section"].alias("section"), i.alias("paragraph"), F.substring(p, 1, 8).alias("digest")))))
+    changed = F.transform(F.filter(places, lambda p: ~F.array_contains(known, p["digest"])), lambda p: F.struct(p["section"], p["paragraph"]))
+    return F.when(F.substring(old, 1, 32) == F.substring(new, 1, 32), F.slice(changed, 1, 0)).otherwise(changed)

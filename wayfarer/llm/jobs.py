@@ -83,7 +83,8 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document before and after an edit, and compare it with its neighbour's.
 
     The edit replaces the last quarter of a text by the beginning of the next document's (the
-    first document follows the last). doc_id is unique.
+    first document follows the last). ``changed`` lists the paragraphs in which the comparison
+    of the two trees locates the edit. doc_id is unique.
     """
     docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ranked = global_rank(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars")), [F.col("doc_id")], "rank")
@@ -96,7 +97,8 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     marked = edited.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                            fingerprints.fingerprint(F.col("text")).alias("fingerprint"), fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"), "next")
     own = F.col("fingerprint")
-    return marked.withColumns({"near_edited": fingerprints.likeness(own, F.col("edited_fingerprint")), "near_next": fingerprints.likeness(own, F.col("next"))}).drop("next")
+    return marked.withColumns({"near_edited": fingerprints.likeness(own, F.col("edited_fingerprint")), "near_next": fingerprints.likeness(own, F.col("next")),
+                               "changed": fingerprints.changed_paragraphs(own, F.col("edited_fingerprint"))}).drop("next")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

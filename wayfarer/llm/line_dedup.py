@@ -52,10 +52,13 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: flo
     of a page count once; blank lines stay. Rows with a null host or a null text are unchanged.
     """
     common = stage(boilerplate(pages, host, text, ratio, least_pages), "boilerplate")
-    common = common.select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
-    joined = pages.join(broadcast_if_bounded(common, 100_000), F.col(host) == F.col("_host"), "left")
-    kept = F.array_join(F.filter(_lines(F.col(text)), lambda line: ~F.array_contains("_lines", F.xxhash64(F.trim(line)))), "\n")
-    return joined.withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept)).select(*pages.columns)
+    # The row travels as one value, so its column names cannot clash with those of the hash lists.
+    rows = pages.select(F.struct(*pages.columns).alias("page"), F.col(host).alias("host"))
+    joined = rows.join(broadcast_if_bounded(common, 100_000), "host", "left")
+    old = F.col("page")[text]
+    kept = F.array_join(F.filter(_lines(old), lambda line: ~F.array_contains("lines", F.xxhash64(F.trim(line)))), "\n")
+    new = F.when(F.col("lines").isNull(), old).otherwise(kept)
+    return joined.select(*[(new if c == text else F.col("page")[c]).alias(c) for c in pages.columns])
 
 
 def page_text(html: Column) -> Column:
