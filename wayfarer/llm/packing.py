@@ -104,18 +104,21 @@ class WordEncoder:
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int = SEQUENCE_TOKENS,
-                    with_ids: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+                    with_ids: bool = False, keep: tuple[str, ...] = (), vocabulary: int = 1 << 16) -> DataFrame:
     """Tokenise ``text`` of every row, add ``end_id`` and cut the ids into pieces of at most ``size``.
 
     Returns one row per piece: doc_id, start (ids of the document before it), length, ids_crc32
     (of the ids as little-endian unsigned 32-bit numbers), doc_tokens, and with ``with_ids``
-    the ids themselves (array<int>), then the columns of ``docs`` named in ``keep``. A null or
-    empty text has the end id alone. Repeated rows each give their own pieces. ``tokenizer`` is
+    the ids themselves, then the columns of ``docs`` named in ``keep``. Where all ids lie below a
+    ``vocabulary`` of at most 65536, ``ids`` is an array<smallint> with those above 32767 wrapped
+    around, which halves what is moved between machines; ``pack`` turns it into an array<int>. A
+    null or empty text has the end id alone. Repeated rows each give their own pieces. ``tokenizer`` is
     a file every executor can read.
     """
     tail = array("I", [end_id]).tobytes()
     docs = docs.select("doc_id", "text", *keep)
-    schema = StructType([*StructType.fromDDL(_PIECES + (", ids array<int>" if with_ids else "")), *docs.schema[2:]])
+    short = vocabulary <= 1 << 16
+    schema = StructType([*StructType.fromDDL(_PIECES + (f", ids array<{'smallint' if short else 'int'}>" if with_ids else "")), *docs.schema[2:]])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _encoders:
@@ -130,9 +133,9 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int
                         piece = ids[at : at + 4 * size]
                         row = (doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
                         owner.append(i)
-                        rows.append((*row, np.frombuffer(piece, "<i4")) if with_ids else row)
+                        rows.append((*row, np.frombuffer(piece, "<i4").astype(np.int16 if short else np.int32)) if with_ids else row)
                 columns = list(zip(*rows, strict=True))
-                kinds = [pa.int64()] * 5 + [pa.list_(pa.int32())] * with_ids
+                kinds = [pa.int64()] * 5 + [pa.list_(pa.int16() if short else pa.int32())] * with_ids
                 copied = [part.column(name).take(pa.array(owner)) for name in keep]
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), *copied], schema.names)
 
@@ -186,4 +189,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, group_pieces: int = GRO
         return pa.table({"_piece": rows.column("_piece"), "sequence_id": (rows.column("_group").to_numpy() << 32) + bins, "offset": offsets})
 
     placed = dealt.groupBy("_group").applyInArrow(place, "_piece long, sequence_id long, offset long")
-    return pieces.join(placed, "_piece").drop("_piece")
+    packed = pieces.join(placed, "_piece").drop("_piece")
+    if dict(packed.dtypes).get("ids") == "array<smallint>":
+        packed = packed.withColumn("ids", F.transform("ids", lambda i: i.cast("int").bitwiseAND(0xFFFF)))
+    return packed
