@@ -48,3 +48,18 @@ def update_fields(m: str | Column, updates: dict[str, str]) -> Column:
     if upd is None:
         return m
     return F.transform_values(m, lambda k, v: F.coalesce(F.element_at(upd, k), v))
+
+
+def replace_value(c: str | Column, key: str, value: Column, entry_sep: str = "|", kv_sep: str = "=") -> Column:
+    """Packed text with ``value`` in the entries of ``key``; everything else stays as it was written.
+
+    The order, repeated and malformed entries are kept, a key that the text lacks is not added,
+    and keys match as a whole. Null text stays null.
+    """
+    entries = F.split(col_of(c), "\\" + entry_sep, -1)
+
+    def changed(entry: Column) -> Column:
+        parts = F.split(entry, "\\" + kv_sep, -1)
+        return F.when((F.size(parts) == 2) & (parts[0] == key), F.concat(F.lit(key + kv_sep), value)).otherwise(entry)
+
+    return F.array_join(F.transform(entries, changed), entry_sep)

@@ -13,10 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.functions.packed import pack_entries
+from wayfarer.functions.packed import pack_entries, replace_value
 from wayfarer.functions.timekeys import (date_hour_key, day_key, five_minute_key, floor_seconds,
                                          minute_key, second_text)
+from wayfarer.operators.joins import broadcast_if_bounded
 from wayfarer.operators.sequence import following, ordered_concat, previous_value
+from wayfarer.sources.tables import staged
 
 PASS_COLUMNS = ["date", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id", "area_id"]
 PASS_ORDER = ["action_time", "monitor_id", "camera_id"]
@@ -155,6 +157,23 @@ def silent_cameras(registry: DataFrame, passes: DataFrame) -> DataFrame:
     return registry.select("monitor_id", "camera_id").distinct().join(seen, ["monitor_id", "camera_id"], "left_anti")
 
 
+def camera_outages(registry: DataFrame, passes: DataFrame, start, end) -> DataFrame:
+    """Runs of days within ``[start, end]`` on which a registered camera recorded nothing.
+
+    A camera's outages are the gaps between the days it was seen, with the days before and
+    after the range as its ends. So a camera needs one row of at most as many days as the range
+    has, and a camera that was never seen has one gap. Passes of unregistered cameras are ignored.
+    """
+    cameras = registry.select("monitor_id", "camera_id").distinct()
+    seen = passes_between(passes, start, end).groupBy("monitor_id", "camera_id").agg(F.array_sort(F.collect_set("date")).alias("_seen"))
+    days = F.coalesce("_seen", F.array().cast("array<date>"))
+    before, after = (F.array(F.date_add(F.lit(day).cast("date"), by)) for day, by in ((start, -1), (end, 1)))
+    gap = lambda a, b: F.struct(F.date_add(a, 1).alias("outage_start"), F.date_add(b, -1).alias("outage_end"),
+                                (F.date_diff(b, a) - 1).alias("days"))
+    gaps = F.filter(F.zip_with(F.concat(before, days), F.concat(days, after), gap), lambda g: g["days"] > 0)
+    return cameras.join(seen, ["monitor_id", "camera_id"], "left").select("monitor_id", "camera_id", F.inline(gaps))
+
+
 # ---- speed ---------------------------------------------------------------------------
 
 def speed_bands(passes: DataFrame) -> DataFrame:
@@ -278,6 +297,17 @@ def unpack_monitor_infos(flow: DataFrame) -> DataFrame:
                     F.col("e.value").try_cast("bigint").alias("passes"))
 
 
+def correct_monitor_infos(flow: DataFrame, passes: DataFrame, areas: DataFrame, monitor: str) -> DataFrame:
+    """The breakdown texts of :func:`area_road_flow` with one monitor's number counted without repeated passes.
+
+    Only the number in the monitor's own entry changes. A text without the monitor stays as it is.
+    """
+    once = with_area_names(passes.where(F.col("monitor_id") == monitor).distinct(), areas)
+    counts = once.groupBy("area_name", "road_id").agg(F.count(F.lit(1)).cast("string").alias("_n"))
+    text = F.when(F.col("_n").isNull(), F.col("monitor_infos")).otherwise(replace_value("monitor_infos", monitor, F.col("_n")))
+    return flow.join(counts, ["area_name", "road_id"], "left").select("area_name", "road_id", text.alias("monitor_infos"))
+
+
 def pack_monitor_infos(rows: DataFrame) -> DataFrame:
     """Inverse of :func:`unpack_monitor_infos`: entries sorted by monitor and joined by ``|``."""
     return rows.groupBy("area_name", "road_id").agg(
@@ -293,6 +323,33 @@ def cars_in_both(passes: DataFrame, area_a: str, area_b: str, start, end) -> Dat
     return g.where(F.col("_a") & F.col("_b")).select("car")
 
 
+def companion_cars(passes: DataFrame, cars: DataFrame, start, end, busy_cars: int = 10_000, parts: int = 32) -> DataFrame:
+    """Cars that pass the same monitor in the same 5 minutes of the clock as one of ``cars``.
+
+    Returns for each watched car and companion the number of such meetings and of the monitors
+    where they took place. Two watched cars that meet are companions of each other. Repeated
+    passes and plates change nothing; plates compare as exact text.
+
+    The search starts from the few places and times at which a watched car was seen, and pairs
+    only watched cars with others. Places and times with more than ``busy_cars`` cars are split
+    by car into ``parts``, each joined to a copy of the watched cars there.
+    """
+    place = ["monitor_id", "_at"]
+    seen = (passes_between(passes, start, end).where(F.col("car").isNotNull())
+            .select("monitor_id", floor_seconds("action_time", 300).alias("_at"), "car"))
+    watched = staged(seen.join(cars.select("car"), "car", "left_semi").distinct(), "watched-cars")
+    near = staged(seen.join(broadcast_if_bounded(watched.select(*place).distinct()), place, "left_semi").distinct(), "cars-near-watched")
+    busy = near.groupBy(*place).count().where(F.col("count") > busy_cars).select(*place, F.lit(True).alias("_busy"))
+    busy = broadcast_if_bounded(busy, 100_000)
+    part = F.when(F.col("_busy"), F.pmod(F.xxhash64("companion"), F.lit(parts))).otherwise(F.lit(0).cast("bigint"))
+    copies = F.when(F.col("_busy"), F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).otherwise(F.array(F.lit(0).cast("bigint")))
+    others = near.withColumnRenamed("car", "companion").join(busy, place, "left").withColumn("_part", part).drop("_busy")
+    watched = watched.join(busy, place, "left").withColumn("_part", F.explode(copies)).drop("_busy")
+    pairs = watched.join(others, [*place, "_part"]).where(F.col("car") != F.col("companion"))
+    by_monitor = pairs.groupBy("car", "companion", "monitor_id").agg(F.count(F.lit(1)).alias("_n"))
+    return by_monitor.groupBy("car", "companion").agg(F.sum("_n").alias("meetings"), F.count(F.lit(1)).alias("monitors"))
+
+
 # ---- tracks and sequences ------------------------------------------------------------
 
 def car_tracks(passes: DataFrame) -> DataFrame:

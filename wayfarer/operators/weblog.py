@@ -205,9 +205,32 @@ def enrich_user_agent(df: DataFrame, ua_col: str = "b_iev") -> DataFrame:
     return df.withColumn("browser", b).withColumn("browser_v", bv).withColumn("os", o).withColumn("os_v", ov)
 
 
+def order_amount(cua: str | Column) -> Column:
+    """An order amount of at most two decimals as a number; null for any other text."""
+    cua = F.col(cua) if isinstance(cua, str) else cua
+    return F.when(cua.rlike(DECIMAL_2), cua.try_cast("decimal(18,2)"))
+
+
+def order_payments(events: DataFrame) -> DataFrame:
+    """Each order's charge request, payment and refund in one row, with the amount requested.
+
+    An order has a row even if only some of the three events exist; each time is the earliest of
+    its kind. Amount, currency and payment type are those of the earliest request, ties by
+    row_key, cua, cut and pt. Events without an order id are ignored, repeated rows change
+    nothing. One aggregation, so an order with very many events is reduced before the shuffle.
+    """
+    kind = lambda name, value: F.min(F.when(F.col("en") == name, value))
+    orders = events.where(F.col("en").isin("e_crt", "e_cs", "e_cr") & ~is_blank("oid")).groupBy("oid").agg(
+        kind("e_crt", F.struct("s_time", "row_key", "cua", "cut", "pt")).alias("_request"),
+        kind("e_cs", F.col("s_time")).alias("paid_at"), kind("e_cr", F.col("s_time")).alias("refunded_at"))
+    return orders.select("oid", F.col("_request.s_time").alias("requested_at"), "paid_at", "refunded_at",
+                         order_amount(F.col("_request.cua")).alias("amount"), F.col("_request.cut").alias("currency_type"),
+                         F.col("_request.pt").alias("payment_type"))
+
+
 def typed_events(events: DataFrame) -> DataFrame:
     """Stored events with typed amount and duration and the tracker's payload validity rules."""
-    amount = F.when(F.col("cua").rlike(DECIMAL_2), F.col("cua").try_cast("decimal(18,2)"))
+    amount = order_amount("cua")
     duration = F.when(F.col("du").rlike(WHOLE_NUMBER), F.col("du").try_cast("bigint"))
 
     def has(c: str) -> Column:

@@ -179,6 +179,49 @@ and car in (select car from watch_plates)
 """
 
 
+def companion_cars(spark: SparkSession, root: str, start: str = "2026-03-01", end: str = "2026-03-28") -> DataFrame:
+    """Cars seen at the same checkpoints within the same five minutes as a car on the watchlist."""
+    return T.companion_cars(_passes(spark, root), read_table(spark, root, "watch_plates"), start, end)
+
+
+COMPANION_CARS_SQL = """
+with p as (select distinct monitor_id, epoch_us(action_time) // 300000000 as at, car from road_passes
+           where car is not null and date between date '2026-03-01' and date '2026-03-28')
+select a.car, b.car as companion, count(*) as meetings, count(distinct a.monitor_id) as monitors
+from p a join p b on a.monitor_id = b.monitor_id and a.at = b.at and a.car <> b.car
+where a.car in (select car from watch_plates) group by 1, 2
+"""
+
+
+def camera_outages(spark: SparkSession, root: str, start: str = "2026-03-01", end: str = "2026-03-28") -> DataFrame:
+    """Every unbroken run of days on which a registered camera recorded nothing."""
+    return T.camera_outages(_registry(spark, root), _passes(spark, root), start, end)
+
+
+CAMERA_OUTAGES_SQL = """
+with d as (select unnest(generate_series(date '2026-03-01', date '2026-03-28', interval 1 day))::date as day),
+s as (select monitor_id, camera_id, day from (select distinct monitor_id, camera_id from monitor_cameras), d
+      except select monitor_id, camera_id, date from road_passes),
+g as (select *, day - (row_number() over (partition by monitor_id, camera_id order by day))::int as run from s)
+select monitor_id, camera_id, min(day) as outage_start, max(day) as outage_end, count(*)::int as days
+from g group by monitor_id, camera_id, run
+"""
+
+
+def correct_monitor_infos(spark: SparkSession, root: str, monitor: str = "0001") -> DataFrame:
+    """The breakdown texts of all roads with one checkpoint's number corrected for repeated passes."""
+    passes, areas = _passes(spark, root), _areas(spark, root)
+    return T.correct_monitor_infos(T.area_road_flow(passes, areas), passes, areas, monitor)
+
+
+CORRECT_MONITOR_INFOS_SQL = """
+with n as (select area_id, road_id, monitor_id, count(*) as n from road_passes where monitor_id <> '0001' group by all
+           union all select area_id, road_id, monitor_id, count(*) from (select distinct * from road_passes where monitor_id = '0001') group by all)
+select a.area_name, n.road_id, string_agg(monitor_id || '=' || n, '|' order by monitor_id) as monitor_infos
+from n join area_info a on a.area_id = n.area_id group by all
+"""
+
+
 def passes_in_area(spark: SparkSession, root: str, area: str = "01", start: str = "2026-03-01", end: str = "2026-03-28") -> DataFrame:
     """All passes of one area within a date range."""
     return T.passes_in_area(_passes(spark, root), start, end, area)

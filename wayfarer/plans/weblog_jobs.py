@@ -149,6 +149,23 @@ from e
 """
 
 
+def order_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Every web order from charge request to payment and refund, with its amount."""
+    return W.order_payments(_events(spark, root))
+
+
+ORDER_PAYMENTS_SQL = """
+with e as (select * from event_log where en in ('e_crt', 'e_cs', 'e_cr') and trim(oid, ' \t\n\r\f\v') <> ''),
+r as (select *, row_number() over (partition by oid order by s_time, row_key, cua nulls first, cut nulls first, pt nulls first) as n
+      from e where en = 'e_crt')
+select o.oid, r.s_time as requested_at, o.paid_at, o.refunded_at,
+  case when regexp_full_match(r.cua, '[+-]?[0-9]+(\\.[0-9]{1,2})?') then r.cua::decimal(18,2) end as amount,
+  r.cut as currency_type, r.pt as payment_type
+from (select oid, min(s_time) filter (where en = 'e_cs') as paid_at, min(s_time) filter (where en = 'e_cr') as refunded_at
+      from e group by oid) o left join r on r.oid = o.oid and r.n = 1
+"""
+
+
 def sessionize(spark: SparkSession, root: str, gap_s: int = 360) -> DataFrame:
     """Each visitor's sessions, split by more than six minutes of inactivity."""
     return W.sessionize(_events(spark, root), gap_s)

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfarer.session import run_folder
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below ``spark.checkpoint.dir`` and return the stored rows, for use in several plans."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def save_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a Parquet table at ``path`` (overwrite replaces it, append adds rows)."""
     writer = df.write.mode(mode)

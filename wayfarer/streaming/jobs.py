@@ -1,8 +1,8 @@
 """Measures of streams that add up over micro-batches, and the runner that stores them.
 
-Each micro-batch keeps the rows that no earlier batch has stored, so a record counts once
-however late or often it is delivered. Its measures are counts and sums stored under the
-batch id; reading a result adds them up over all batches.
+Each micro-batch holds the rows that no earlier batch held, so a record counts once however
+late or often it is delivered. Its measures are counts and sums stored under the batch id;
+reading a result adds them up over all batches.
 """
 
 from __future__ import annotations
@@ -67,39 +67,18 @@ def write_batch(df: DataFrame, batch_id: int, out: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(out))
 
 
-def new_rows(df: DataFrame, batch_id: int, keys: Sequence[str], stored: str) -> DataFrame:
-    """The rows of a micro-batch whose keys no earlier batch has stored, each once.
-
-    Only stored keys within the batch's own range of each key column are read.
-    """
-    df = df.dropDuplicates(list(keys))
-    ends = df.agg(*[f(k) for k in keys for f in (F.min, F.max)]).first()
-    if batch_id == 0 or any(e is None for e in ends):
-        return df
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keys).schema)
-    seen = df.sparkSession.read.schema(f"{schema}, {BATCH} bigint").parquet(stored).where(F.col(BATCH) < batch_id)
-    for i, key in enumerate(keys):
-        seen = seen.where(F.col(key).between(ends[2 * i], ends[2 * i + 1]))
-    return df.join(seen, list(keys), "left_anti")
-
-
 def run_stream(stream: DataFrame, folder: str, keys: Sequence[str], measure: Callable[[DataFrame], DataFrame], once: bool = True):
     """Store ``measure`` of each micro-batch's new rows below ``folder``; returns the started query.
 
-    The folder also holds the checkpoint and the keys of all rows read, so a later run goes
-    on where this one stopped. A batch replayed after a restart replaces its own output.
-    With ``once`` the query processes what is available and stops.
+    Spark keeps the ``keys`` of all rows read as state in the checkpoint, without an expiry, so
+    a row counts once however late or often it is delivered. ``folder`` holds the checkpoint and
+    the output: a later run goes on where this one stopped, and a batch replayed after a restart
+    replaces its own output. With ``once`` the query processes what is available and stops.
     """
     nothing = stream.sparkSession.createDataFrame([], stream.schema)
     write_batch(measure(nothing), -1, f"{folder}/out")
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        fresh = new_rows(df, batch_id, keys, f"{folder}/keys").persist()
-        write_batch(measure(fresh), batch_id, f"{folder}/out")
-        write_batch(fresh.select(*keys), batch_id, f"{folder}/keys")
-        fresh.unpersist()
-
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(sink)
+    writer = (stream.dropDuplicates(list(keys)).writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+              .foreachBatch(lambda rows, batch_id: write_batch(measure(rows), batch_id, f"{folder}/out")))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
