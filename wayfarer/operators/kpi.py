@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.network import url_host
@@ -20,6 +20,7 @@ from wayfarer.functions.values import blank_to, is_blank
 from wayfarer.operators.sequence import global_rank
 
 ALL = "all"
+FEW_NAMES = 10_000
 UNKNOWN = "unknown"
 GROUP = ["day", "grain", "platform", "browser", "browser_version"]
 HOURS = [f"hour_{h:02d}" for h in range(24)]
@@ -141,6 +142,53 @@ def page_views(events: DataFrame) -> DataFrame:
     return g.select("day", "platform", "browser", "browser_version", "pv")
 
 
+DAILY_MEASURES = ["new_install_users", "active_users", "active_members", "new_members", "sessions", "sessions_length", "pv"]
+
+
+def visits(events: DataFrame) -> DataFrame:
+    """Events reduced to one row per day, dimensions, visitor, member and session.
+
+    Holds all that the daily measures need: whether there was a launch, the page views, and
+    the first and last time.
+    """
+    return with_dimensions(events).groupBy("day", "_pl", "_br", "_bv", "u_ud", "u_mid", "u_sd").agg(
+        F.max(F.coalesce(F.col("en") == "e_l", F.lit(False))).alias("_launch"), F.count_if(F.col("en") == "e_pv").alias("_pv"),
+        F.min("s_time").alias("_lo"), F.max("s_time").alias("_hi"))
+
+
+def daily_measures(visited: DataFrame, unknown_platform: bool = False) -> DataFrame:
+    """Every daily measure at all six groupings of :func:`visits`, 0 where nothing qualifies.
+
+    Each visit names the ids it adds to the measures, and all measures are counted together:
+    first over the distinct ids of a group, then over the group. With ``unknown_platform``,
+    members count as active on days when their platform is blank, too. A group has a row if it
+    has an event.
+    """
+    dims, views = ["day", "_pl", "_br", "_bv"], F.col("_pv") > 0
+    no_time, no_id = F.lit(None).cast("timestamp"), F.lit(None).cast("string")
+
+    def entry(measure: str, key: Column, lo: Column = no_time, hi: Column = no_time, n: Column = F.lit(0).cast("bigint")) -> Column:
+        return F.struct(F.lit(measure).alias("measure"), key.alias("id"), lo.alias("lo"), hi.alias("hi"), n.alias("n"))
+
+    member = views & ~is_blank("u_mid")
+    platform = F.lit(True) if unknown_platform else F.col("_pl") != UNKNOWN
+    entries = F.array(
+        F.when(F.col("_launch") & F.col("u_ud").isNotNull(), entry("new_install_users", F.col("u_ud"))),
+        F.when(views & F.col("u_ud").isNotNull(), entry("active_users", F.col("u_ud"))),
+        F.when(member & platform, entry("active_members", F.col("u_mid"))),
+        F.when(F.col("u_sd").isNotNull(), entry("sessions", F.col("u_sd"), F.col("_lo"), F.col("_hi"))),
+        entry("pv", no_id, n=F.col("_pv")))
+    named = visited.select(*dims, F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    members = visited.where(member).select(*dims, "u_mid")
+    firsts = members.groupBy("u_mid").agg(F.min("day").alias("day"))
+    new = members.join(firsts, ["u_mid", "day"]).select(*dims, F.inline(F.array(entry("new_members", F.col("u_mid")))))
+    ids = expand_groups(named.unionByName(new)).groupBy(*GROUP, "measure", "id").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"))
+    length = F.expr("sum((unix_millis(hi) - unix_millis(lo)) div 1000)")
+    counts = [F.count_if(F.col("measure") == m).alias(m) for m in DAILY_MEASURES[:5]]
+    return ids.groupBy(*GROUP).agg(*counts, F.coalesce(length, F.lit(0)).cast("bigint").alias("sessions_length"), F.sum("n").alias("pv"))
+
+
 # ---- hourly ----------------------------------------------------------------------------
 
 def _platforms(df: DataFrame) -> DataFrame:
@@ -256,8 +304,8 @@ def resolve_dimension(names: DataFrame, existing: DataFrame | None, name_cols: s
     """Get-or-create surrogate ids: existing (name, id) pairs are kept, new names get ids
     above the current maximum, in name order.
 
-    New names are numbered by a distributed sort, as a dimension such as the referring
-    hosts grows with the events.
+    Many new names are numbered by a distributed sort, as a dimension such as the referring
+    hosts grows with the events; up to ``FEW_NAMES`` are numbered in one task.
     """
     cols = [name_cols] if isinstance(name_cols, str) else list(name_cols)
     new = names.select(*cols).where(F.col(cols[0]).isNotNull()).distinct()
@@ -268,7 +316,14 @@ def resolve_dimension(names: DataFrame, existing: DataFrame | None, name_cols: s
         cond = [new[c].eqNullSafe(base[c]) for c in cols]
         new = new.join(base.select(*cols), cond, "left_anti")
         top = base.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
-    numbered = global_rank(new, [F.col(c) for c in cols], id_col).withColumn(id_col, (F.lit(top) + F.col(id_col)).cast("int"))
+    count = new.limit(FEW_NAMES + 1).count()
+    if base is not None and not count:
+        return base
+    if count <= FEW_NAMES:
+        numbered = new.withColumn(id_col, F.row_number().over(Window.orderBy(*cols)))
+    else:
+        numbered = global_rank(new, [F.col(c) for c in cols], id_col)
+    numbered = numbered.withColumn(id_col, (F.lit(top) + F.col(id_col)).cast("int"))
     return numbered if base is None else base.unionByName(numbered)
 
 

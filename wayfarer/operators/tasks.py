@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.operators.joins import broadcast_if_bounded
+from wayfarer.operators.traffic import passes_between
+
 # Report run for each task type.
 REPORTS = {"monitor_flow": "monitor_flow_report", "area_top3": "area_top_roads_report",
            "convert_rate": "route_conversion_report", "random_extract": "random_extract_report"}
@@ -58,3 +61,14 @@ def task_dispatch(params: DataFrame) -> DataFrame:
     reason = F.when(report.isNull(), "unsupported_type").when(missing, "bad_parameters").otherwise("ok")
     return params.select("task_id", "task_type", report.alias("report"), (reason == "ok").alias("runnable"),
                          reason.alias("reason"))
+
+
+def passes_of_tasks(passes: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Each pass once for every task whose dates include it, with all columns of ``tasks`` but the dates.
+
+    One scan of the dates that any task needs serves all tasks. The tasks are joined on the
+    date as one row a day, so a pass is compared only with the tasks of its own day.
+    """
+    first, last = tasks.agg(F.min("start_date"), F.max("end_date")).first()
+    days = tasks.where("start_date <= end_date").withColumn("date", F.explode(F.sequence("start_date", "end_date")))
+    return passes_between(passes, first, last).join(broadcast_if_bounded(days.drop("start_date", "end_date")), "date")

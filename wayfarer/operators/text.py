@@ -94,6 +94,14 @@ def fruit_rows(lines: DataFrame) -> DataFrame:
     return latest.select("id", "r.name", "r.color", "r.ts")
 
 
+def fruit_versions(lines: DataFrame) -> DataFrame:
+    """Tab rows ``id, name, color`` with their arrival as ``ts``; of rows with equal id and ts the last line wins."""
+    f = lines.select("file", "line_no", F.unix_millis("received").alias("ts"), split_fields(F.col("value"), "\t").alias("f"))
+    row = F.struct(F.col("f")[1].alias("name"), F.col("f")[2].alias("color"))
+    latest = f.where(F.size("f") == 3).groupBy(F.col("f")[0].alias("id"), "ts").agg(F.max_by(row, F.struct("file", "line_no")).alias("r"))
+    return latest.select("id", "r.name", "r.color", "ts")
+
+
 def rows_to_cells(rows: DataFrame, key: str, family: str, columns: list[str], ts: str | None = None) -> DataFrame:
     """Unpivot columns of keyed rows into ``(row_key, family, qualifier, value)`` cells.
 
@@ -106,4 +114,4 @@ def rows_to_cells(rows: DataFrame, key: str, family: str, columns: list[str], ts
 
 
 __all__ = ["landed", "words", "word_count", "clean_web_log", "phone_traffic", "sort_by_traffic",
-           "with_prefix_bucket", "top_ads", "fruit_rows", "rows_to_cells"]
+           "with_prefix_bucket", "top_ads", "fruit_rows", "fruit_versions", "rows_to_cells"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.packed import pack_entries, replace_value
@@ -68,29 +68,31 @@ def monitor_summary(passes: DataFrame) -> DataFrame:
              F.size("_cams").cast("bigint").alias("camera_count"), "car_count")
 
 
-def monitor_health(passes: DataFrame, registry: DataFrame) -> DataFrame:
+def monitor_health(passes: DataFrame, registry: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Health of each registered monitor.
 
     No passes: abnormal, every registered camera abnormal. As many distinct cameras seen
     as registered: normal (the ids are not compared). Otherwise abnormal, with the
     unseen registered cameras abnormal. Passes at unregistered monitors are ignored.
+    With ``group``, both tables have these columns and each group is judged on its own.
     """
-    reg = (registry.select("monitor_id", "camera_id").distinct().groupBy("monitor_id")
+    keys = [*group, "monitor_id"]
+    reg = (registry.select(*keys, "camera_id").distinct().groupBy(*keys)
            .agg(F.array_sort(F.collect_list("camera_id")).alias("_reg")))
-    seen = (passes.select("monitor_id", "camera_id").join(reg.select("monitor_id"), "monitor_id", "left_semi")
-            .groupBy("monitor_id").agg(F.collect_set("camera_id").alias("_seen")))
-    j = reg.join(seen, "monitor_id", "left")
+    seen = (passes.select(*keys, "camera_id").join(reg.select(*keys), keys, "left_semi")
+            .groupBy(*keys).agg(F.collect_set("camera_id").alias("_seen")))
+    j = reg.join(seen, keys, "left")
     reg_n = F.size("_reg").cast("bigint")
     seen_n = F.when(F.col("_seen").isNull(), 0).otherwise(F.size("_seen")).cast("bigint")
     abnormal = (F.when(F.col("_seen").isNull(), F.col("_reg"))
                 .when(seen_n == reg_n, F.array().cast("array<string>"))
                 .otherwise(F.array_sort(F.array_except("_reg", "_seen"))))
     status = F.when(F.col("_seen").isNotNull() & (seen_n == reg_n), "normal").otherwise("abnormal")
-    return j.select("monitor_id", reg_n.alias("registered_count"), seen_n.alias("seen_count"),
+    return j.select(*keys, reg_n.alias("registered_count"), seen_n.alias("seen_count"),
                     status.alias("status"), abnormal.alias("_abnormal"))
 
 
-def monitor_camera_counts(passes: DataFrame) -> DataFrame:
+def monitor_camera_counts(passes: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Passes and speed-band counts per (monitor, camera): the small table the health,
     ranking and speed summaries of a report can all be derived from."""
     bands = []
@@ -99,31 +101,28 @@ def monitor_camera_counts(passes: DataFrame) -> DataFrame:
         if hi is not None:
             cond = cond & (F.col("speed") < hi)
         bands.append(F.count_if(cond).alias(name))
-    return passes.groupBy("monitor_id", "camera_id").agg(F.count(F.lit(1)).alias("passes"), *bands)
+    return passes.groupBy(*group, "monitor_id", "camera_id").agg(F.count(F.lit(1)).alias("passes"), *bands)
 
 
-def health_from_counts(counts: DataFrame, registry: DataFrame) -> DataFrame:
+def health_from_counts(counts: DataFrame, registry: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """:func:`monitor_health` computed from :func:`monitor_camera_counts`."""
-    as_passes = counts.select("monitor_id", "camera_id")
-    return monitor_health(as_passes, registry)
+    return monitor_health(counts, registry, group)
 
 
-def top_monitors_from_counts(counts: DataFrame, registry: DataFrame, n: int = 5) -> DataFrame:
-    """:func:`top_monitors` computed from :func:`monitor_camera_counts`."""
-    totals = counts.groupBy("monitor_id").agg(F.sum("passes").cast("bigint").alias("car_count"))
+def top_monitors_from_counts(counts: DataFrame, registry: DataFrame, n: int | Column = 5, group: Sequence[str] = ()) -> DataFrame:
+    """:func:`top_monitors` computed from :func:`monitor_camera_counts`, in each group; ``n`` may be a group column."""
+    totals = counts.groupBy(*group, "monitor_id").agg(F.sum("passes").cast("bigint").alias("car_count"))
     totals = totals.join(registry.select("monitor_id").distinct(), "monitor_id", "left_semi")
-    order = [F.desc("car_count"), F.asc("monitor_id")]
-    top = totals.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "monitor_id", "car_count")
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("car_count"), F.asc("monitor_id")))
+    return totals.withColumn("rank", rank).where(F.col("rank") <= n).select(*group, "rank", "monitor_id", "car_count")
 
 
-def top_speeding_from_counts(counts: DataFrame, n: int = 5) -> DataFrame:
-    """:func:`top_speeding_monitors` computed from :func:`monitor_camera_counts`."""
-    bands = counts.groupBy("monitor_id").agg(*[F.sum(b).cast("bigint").alias(b) for b in SPEED_BANDS])
+def top_speeding_from_counts(counts: DataFrame, n: int = 5, group: Sequence[str] = ()) -> DataFrame:
+    """:func:`top_speeding_monitors` computed from :func:`monitor_camera_counts`, in each group."""
+    bands = counts.groupBy(*group, "monitor_id").agg(*[F.sum(b).cast("bigint").alias(b) for b in SPEED_BANDS])
     order = [F.desc("high"), F.desc("medium"), F.desc("normal"), F.desc("low"), F.asc("monitor_id")]
-    top = bands.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
-                      "monitor_id", "high", "medium", "normal", "low")
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return bands.withColumn("rank", rank).where(F.col("rank") <= n).select(*group, "rank", "monitor_id", "high", "medium", "normal", "low")
 
 
 def finish_health(health: DataFrame) -> DataFrame:
@@ -195,19 +194,20 @@ def top_speeding_monitors(passes: DataFrame, n: int = 5) -> DataFrame:
                       "monitor_id", "high", "medium", "normal", "low")
 
 
-def fastest_passes(passes: DataFrame, monitors: DataFrame, n: int = 10) -> DataFrame:
+def fastest_passes(passes: DataFrame, monitors: DataFrame, n: int = 10, group: Sequence[str] = ()) -> DataFrame:
     """The ``n`` fastest passes (non-null speed) at each of ``monitors``.
 
     ``monitors`` is a ranked top-k result, so its size is bounded by k and it is broadcast.
     The per-monitor limit is applied before the shuffle as well (partial window limit),
     so a busy monitor sends at most ``n`` rows per map task.
     """
-    sel = F.broadcast(monitors.select("monitor_id"))
-    p = passes.where(F.col("speed").isNotNull()).join(sel, "monitor_id", "left_semi")
-    w = Window.partitionBy("monitor_id").orderBy(F.desc("speed"), F.asc("action_time"), F.asc("camera_id"),
+    keys = [*group, "monitor_id"]
+    sel = F.broadcast(monitors.select(*keys))
+    p = passes.where(F.col("speed").isNotNull()).join(sel, keys, "left_semi")
+    w = Window.partitionBy(*keys).orderBy(F.desc("speed"), F.asc("action_time"), F.asc("camera_id"),
                                                   F.asc_nulls_last("car"))
     ranked = p.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select("monitor_id", "rank", "date", "camera_id", "car", "action_time", "speed", "road_id")
+    return ranked.select(*keys, "rank", "date", "camera_id", "car", "action_time", "speed", "road_id")
 
 
 def average_speed(passes: DataFrame) -> DataFrame:
@@ -226,10 +226,11 @@ def top_monitors(passes: DataFrame, registry: DataFrame, n: int = 5) -> DataFram
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "monitor_id", "car_count")
 
 
-def top_monitor_details(passes: DataFrame, top: DataFrame) -> DataFrame:
-    """Every pass at the monitors of a top-k result (bounded, so broadcast), without area_id."""
-    return (passes.join(F.broadcast(top.select("monitor_id")), "monitor_id", "left_semi")
-            .select("date", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id"))
+def top_monitor_details(passes: DataFrame, top: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Every pass at the monitors of a top-k result, without area_id; the result is broadcast if it is small."""
+    keys = [*group, "monitor_id"]
+    return (passes.join(broadcast_if_bounded(top.select(*keys)), keys, "left_semi")
+            .select(*group, "date", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id"))
 
 
 # ---- areas and roads -----------------------------------------------------------------
@@ -352,11 +353,11 @@ def companion_cars(passes: DataFrame, cars: DataFrame, start, end, busy_cars: in
 
 # ---- tracks and sequences ------------------------------------------------------------
 
-def car_tracks(passes: DataFrame) -> DataFrame:
+def car_tracks(passes: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Per car: monitor ids of all its passes in order, comma-joined; date of the last pass."""
     p = passes.where(F.col("car").isNotNull())
-    t = ordered_concat(p, ["car"], "action_time", PASS_ORDER, F.col("monitor_id"), ",", out="track", last=["date"])
-    return t.select("car", F.col("last_date").alias("date"), "track")
+    t = ordered_concat(p, [*group, "car"], "action_time", PASS_ORDER, F.col("monitor_id"), ",", out="track", last=["date"])
+    return t.select(*group, "car", F.col("last_date").alias("date"), "track")
 
 
 def cohort_tracks(passes: DataFrame, monitor: str = "0001", n: int = 20) -> DataFrame:
@@ -416,6 +417,29 @@ def route_prefix_counts(passes: DataFrame, route: Sequence[str], group: Sequence
     return out.select(*group, "prefix", F.col("steps").cast("int"), F.col("match_count").cast("bigint"))
 
 
+def route_prefix_counts_by_task(passes: DataFrame, routes: DataFrame) -> DataFrame:
+    """:func:`route_prefix_counts` for many tasks at once, each with a route and passes of its own.
+
+    ``passes`` has a task_id, ``routes`` one row a task: task_id and route, an array of monitors.
+    A task without any match has its prefixes with 0.
+    """
+    longest = routes.agg(F.max(F.size("route"))).first()[0] or 1
+    tracks = passes.where(F.col("car").isNotNull()).select("task_id", "car", *PASS_ORDER)
+    walked = F.array("monitor_id")
+    if longest > 1:
+        tracks = following(tracks, ["task_id", "car"], "action_time", PASS_ORDER, "monitor_id", longest - 1, out="_next")
+        walked = F.concat(walked, "_next")
+    routes = broadcast_if_bounded(routes)
+    starts = tracks.join(routes, "task_id").where(F.col("monitor_id") == F.col("route")[0])
+    differs = F.array_position(F.zip_with("route", walked, lambda a, b: a.eqNullSafe(b)), False)
+    length = F.when(differs == 0, F.size("route")).otherwise(differs - 1)
+    matches = starts.groupBy("task_id", length.alias("_len")).agg(F.count(F.lit(1)).alias("_n"))
+    steps = routes.withColumn("steps", F.explode(F.sequence(F.lit(1), F.size("route"))))
+    steps = steps.select("task_id", "steps", F.array_join(F.slice("route", F.lit(1), F.col("steps")), ",").alias("prefix"))
+    count = F.coalesce(F.sum(F.when(F.col("_len") >= F.col("steps"), F.col("_n"))), F.lit(0)).cast("bigint")
+    return steps.join(matches, "task_id", "left").groupBy("task_id", "prefix", "steps").agg(count.alias("match_count"))
+
+
 def route_conversion(prefix_counts: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Rate of each prefix over the one before it, half-up to 2 places on the exact ratio.
 
@@ -439,13 +463,14 @@ def hourly_cars(passes: DataFrame) -> DataFrame:
             .groupBy("date", "hour").agg(F.count(F.lit(1)).alias("cars")))
 
 
-def sample_cars(passes: DataFrame, n: int, seed: int = 0, group: Sequence[str] = ()) -> DataFrame:
+def sample_cars(passes: DataFrame, n: int | Column, seed: int | Column = 0, group: Sequence[str] = ()) -> DataFrame:
     """Stratified sample of cars without replacement over (date, hour) strata.
 
     Day quota = n div distinct dates; stratum quota = min(cars_h, floor(cars_h x day quota /
     the day's sum of cars_h)). Each stratum's cars are ranked by a seeded hash, which is a
     uniform random order that does not depend on partitioning, and the first ``quota``
     are drawn. No quota exceeds ``n``, so the ranking is cut at ``n`` before the shuffle.
+    With ``group``, every group has a sample of its own, and ``n`` and ``seed`` may be columns of it.
     """
     p = passes.where(F.col("car").isNotNull())
     cars = p.select(*group, "date", F.hour("action_time").alias("hour"), "car").distinct()
@@ -466,7 +491,7 @@ def sample_cars(passes: DataFrame, n: int, seed: int = 0, group: Sequence[str] =
 
 
 def sampled_car_details(passes: DataFrame, sample: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Every pass by a sampled car; the sample is at most n rows, so it is broadcast."""
-    cars = F.broadcast(sample.select(*group, "car").distinct())
+    """Every pass by a sampled car; the sample is broadcast if it is small."""
+    cars = broadcast_if_bounded(sample.select(*group, "car").distinct())
     return passes.join(cars, [*group, "car"], "left_semi").select(
         *group, "date", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id")

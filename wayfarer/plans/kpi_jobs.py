@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import kpi as K
+from wayfarer.plans.weblog_jobs import beacon_log_etl
 from wayfarer.session import run_folder, use_utc
 from wayfarer.sources import snapshots
-from wayfarer.sources.tables import read_table
+from wayfarer.sources.tables import read_table, staged
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -271,13 +272,6 @@ full join (select * from a where day between date '2026-03-10' and date '2026-03
 
 # ---- fact-table loads ------------------------------------------------------------------
 
-def _join_measures(frames: list[DataFrame], keys: list[str], measures: list[str]) -> DataFrame:
-    joined = reduce(lambda a, b: a.join(b, [a[k].eqNullSafe(b[k]) for k in keys], "full").select(
-        *[F.coalesce(a[k], b[k]).alias(k) for k in keys],
-        *[c for c in a.columns if c not in keys], *[b[c] for c in b.columns if c not in keys]), frames)
-    return joined.select(*keys, *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
-
-
 def _load(spark: SparkSession, store: str, measures: DataFrame, dims: dict[str, tuple[list[str], list[str]]],
           fact: str, measure_cols: list[str]) -> DataFrame:
     """Resolve dimension ids, upsert the fact rows by ids keeping ``created``, and commit.
@@ -307,11 +301,9 @@ USER_MEASURES = ["new_install_users", "active_users", "active_members", "new_mem
 BROWSER_MEASURES = USER_MEASURES + ["pv"]
 
 
-def daily_measures(events: DataFrame) -> DataFrame:
-    """Every daily measure at both grains, one row per kpi_rollup group that has any (0 when absent)."""
-    frames = [K.new_install_users(events), K.active_users(events), K.active_members(events), K.new_members(events),
-              K.session_stats(events), K.page_views(events).withColumn("grain", F.lit("browser"))]
-    return _join_measures(frames, K.GROUP, BROWSER_MEASURES)
+def daily_measures(events: DataFrame, unknown_platform: bool = False) -> DataFrame:
+    """Every daily measure at both grains, from one scan of the events."""
+    return K.daily_measures(staged(K.visits(events), "visits"), unknown_platform)
 
 
 def _staged(measures: DataFrame, store: str) -> DataFrame:
@@ -322,11 +314,13 @@ def _staged(measures: DataFrame, store: str) -> DataFrame:
 
 
 def _platform_rows(measures: DataFrame) -> DataFrame:
-    return measures.where(F.col("grain") == "platform").select("day", "platform", *USER_MEASURES)
+    any_user = reduce(lambda a, b: a | b, [F.col(m) > 0 for m in USER_MEASURES])
+    return measures.where((F.col("grain") == "platform") & any_user).select("day", "platform", *USER_MEASURES)
 
 
 def _browser_rows(measures: DataFrame) -> DataFrame:
-    return measures.where(F.col("grain") == "browser").select("day", "platform", "browser", "browser_version",
+    any_measure = reduce(lambda a, b: a | b, [F.col(m) > 0 for m in BROWSER_MEASURES])
+    return measures.where((F.col("grain") == "browser") & any_measure).select("day", "platform", "browser", "browser_version",
                                                               *BROWSER_MEASURES)
 
 
@@ -354,26 +348,57 @@ def daily_browser_kpi_load(spark: SparkSession, root: str, store: str | None = N
     return _load(spark, store, browser, _BROWSER_DIMS, "stats_device_browser", BROWSER_MEASURES)
 
 
-def hourly_kpi_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Load the hourly KPI table: one row per day, platform and KPI with 24 hour columns."""
-    events = _events(spark, root)
+def _load_hourly(spark: SparkSession, events: DataFrame, store: str) -> DataFrame:
     parts = [(K.hourly_active_users(events), K.HOURLY_KPIS["active_users"]),
              (K.hourly_sessions(events), K.HOURLY_KPIS["sessions"]),
              (K.hourly_session_length(events), K.HOURLY_KPIS["session_length"])]
     rows = reduce(DataFrame.unionByName, [df.withColumn("kpi", F.lit(name)) for df, name in parts])
-    store = store or run_folder(spark, "kpi_store")
     rows = _staged(rows.select("day", "platform", "kpi", *K.HOURS), store)
     return _load(spark, store, rows, dict(_USER_DIMS, dimension_kpi=(["kpi_name"], ["kpi"])), "stats_hourly", K.HOURS)
 
 
+def hourly_kpi_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the hourly KPI table: one row per day, platform and KPI with 24 hour columns."""
+    return _load_hourly(spark, _events(spark, root), store or run_folder(spark, "kpi_store"))
+
+
+_VISIT_MEASURES = ["active_users", "sessions", "bounce_sessions"]
+
+
+def _load_inbound(spark: SparkSession, events: DataFrame, store: str) -> DataFrame:
+    keys = ["day", "platform", "inbound"]
+    rows = K.inbound_stats(events).join(K.inbound_bounces(events), keys).select(*keys, *_VISIT_MEASURES)
+    return _load(spark, store, _staged(rows, store), dict(_USER_DIMS, dimension_inbound=(["inbound_name"], ["inbound"])),
+                 "stats_inbound", _VISIT_MEASURES)
+
+
 def inbound_kpi_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load the inbound KPI table: visitors, sessions and bounce sessions per referring host."""
-    events = _events(spark, root)
-    keys = ["day", "platform", "inbound"]
-    rows = K.inbound_stats(events).join(K.inbound_bounces(events), keys).select(*keys, "active_users", "sessions", "bounce_sessions")
+    return _load_inbound(spark, _events(spark, root), store or run_folder(spark, "kpi_store"))
+
+
+def _load_location(spark: SparkSession, events: DataFrame, store: str) -> DataFrame:
+    place = ["country", "province", "city"]
+    return _load(spark, store, _staged(K.location_stats(events), store), dict(_USER_DIMS, dimension_location=(place, place)),
+                 "stats_location", _VISIT_MEASURES)
+
+
+def nightly_web_kpis(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """From raw tracker lines to all daily KPI tables; returns the user KPIs per day and platform.
+
+    The log ETL stores the events by day, the line counts and the rejected lines below
+    ``<store>/log``. All KPI tables are then loaded from the same events; one that was filed
+    under two days counts once. A day and platform has a row if it has an event. Running the
+    same lines again changes nothing.
+    """
     store = store or run_folder(spark, "kpi_store")
-    return _load(spark, store, _staged(rows, store), dict(_USER_DIMS, dimension_inbound=(["inbound_name"], ["inbound"])),
-                 "stats_inbound", ["active_users", "sessions", "bounce_sessions"])
+    events = staged(beacon_log_etl(spark, root, out=f"{store}/log").drop("day").distinct(), "nightly-events")
+    measures = _staged(daily_measures(events, unknown_platform=True), store)
+    _load(spark, store, _browser_rows(measures), _BROWSER_DIMS, "stats_device_browser", BROWSER_MEASURES)
+    for load in (_load_hourly, _load_location, _load_inbound):
+        load(spark, events, store)
+    users = measures.where(F.col("grain") == "platform").select("day", "platform", *USER_MEASURES)
+    return _load(spark, store, users, _USER_DIMS, "stats_user", USER_MEASURES)
 
 
 def _measures_sql(keys: list[str], grain: str, measures: dict[str, tuple[str, bool]]) -> str:

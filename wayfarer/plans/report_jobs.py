@@ -1,24 +1,22 @@
 """Task-driven traffic reports: each report request names its dates and parameters.
 
-The task table holds report requests, not data; its rows are read on the driver to build
-one plan per task, and each plan scans only the task's date range of the pass table. Written rows are stamped with their task id.
+All tasks of a report run as one plan: the passes are joined once to the dates of the tasks,
+so the number of scans does not grow with the tasks. Written rows carry their task id.
 """
 
 from __future__ import annotations
 
 import argparse
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import tasks as K
 from wayfarer.operators import traffic as T
+from wayfarer.operators.joins import broadcast_if_bounded
 from wayfarer.session import build_session, run_folder, use_utc
 from wayfarer.sources.jdbc import id_range_slices
-from wayfarer.sources.sinks import append_results
-from wayfarer.sources.snapshots import exists
-from wayfarer.sources.tables import read_table
+from wayfarer.sources.tables import read_table, staged
 
 DEFAULT_TOP_N = 5
 
@@ -34,119 +32,91 @@ def task_dispatch(spark: SparkSession, root: str) -> DataFrame:
     return K.task_dispatch(task_parameters(spark, root))
 
 
-def runnable(spark: SparkSession, root: str, task_type: str, task_id: int | None = None) -> list:
+def runnable(spark: SparkSession, root: str, task_type: str, task_id: int | None = None) -> DataFrame:
+    """The parameters of the tasks of one type that can run, or of one of them."""
     d = task_dispatch(spark, root).where((F.col("task_type") == task_type) & F.col("runnable"))
     if task_id is not None:
         d = d.where(F.col("task_id") == task_id)
-    return task_parameters(spark, root).join(d.select("task_id"), "task_id").orderBy("task_id").collect()
+    return task_parameters(spark, root).join(d.select("task_id"), "task_id", "left_semi")
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _store(outputs: dict[str, DataFrame], path: str) -> None:
+    """Store each output's rows by task id, as one job per table.
 
-
-def _stamp(df: DataFrame, task_id: int) -> DataFrame:
-    return df.select(F.lit(task_id).cast("bigint").alias("task_id"), *df.columns)
-
-
-def _append_all(outputs: dict[str, list[DataFrame]], path: str) -> None:
-    """Add each output's task rows in one write, so all tasks run as one job per table.
-
-    Rows are stored by task id and a write replaces only the partitions of the tasks it
-    carries: other tasks' rows stay, and re-running a task replaces its rows instead of
-    adding them again.
+    A write replaces only the partitions of the tasks it carries: other tasks' rows stay, and
+    re-running a task replaces its rows instead of adding them again.
     """
-    for name, frames in outputs.items():
-        if frames:
-            (_union(frames).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("task_id").parquet(f"{path}/{name}"))
+    for name, rows in outputs.items():
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("task_id").parquet(f"{path}/{name}")
 
 
-def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    """A task-partitioned result table with ``task_id`` first, as bigint."""
-    if not exists(spark, path):
-        return empty.limit(0)
-    stored = spark.read.schema(empty.schema).parquet(path)
-    return stored.select(F.col("task_id").cast("bigint").alias("task_id"), *[c for c in empty.columns if c != "task_id"])
+def _stored(path: str, like: DataFrame) -> DataFrame:
+    """The rows of all tasks stored at ``path``, with the columns of ``like``."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def monitor_flow_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None) -> DataFrame:
-    """Checkpoint health totals per task, with the ranking, detail and speed tables appended."""
+    """Checkpoint health totals per task, with the ranking, detail and speed tables stored beside them.
+
+    The passes are read three times for any number of tasks: health, ranking and speed bands
+    all come from one table of counts per camera, and only the two detail tables read them again.
+    """
     use_utc(spark)
-    passes, registry = read_table(spark, root, "road_passes"), read_table(spark, root, "monitor_cameras")
+    registry, by = read_table(spark, root, "monitor_cameras"), ["task_id"]
     path = out or run_folder(spark, "monitor_flow_report")
-    outputs = {"monitor_state": [], "topn_monitor_car_count": [], "topn_monitor_detail_info": [], "top10_speed_detail": []}
     tasks = runnable(spark, root, "monitor_flow", task_id)
-    # One job stages every task's per-camera counts; health, ranking and speed bands are
-    # derived from them, and only the detail tables read the passes again.
-    staged = f"{path}/_camera_counts"
-    count_schema = _stamp(T.monitor_camera_counts(passes), 0).schema
-    if tasks:
-        _union([_stamp(T.monitor_camera_counts(T.passes_between(passes, t.start_date, t.end_date)), t.task_id)
-                for t in tasks]).write.mode("overwrite").partitionBy("task_id").parquet(staged)
-    for t in tasks:
-        p = T.passes_between(passes, t.start_date, t.end_date)
-        counts = spark.read.schema(count_schema).parquet(staged).where(F.col("task_id") == t.task_id).drop("task_id")
-        top = T.top_monitors_from_counts(counts, registry, DEFAULT_TOP_N if t.top_num is None else max(0, t.top_num))
-        speeding = T.top_speeding_from_counts(counts, 5)
-        outputs["monitor_state"].append(_stamp(T.monitor_state(T.health_from_counts(counts, registry)), t.task_id))
-        outputs["topn_monitor_car_count"].append(_stamp(top.select("monitor_id", "car_count"), t.task_id))
-        outputs["topn_monitor_detail_info"].append(_stamp(T.top_monitor_details(p, top), t.task_id))
-        outputs["top10_speed_detail"].append(_stamp(T.fastest_passes(p, speeding, 10), t.task_id))
-    _append_all(outputs, path)
-    empty = _stamp(T.monitor_state(T.monitor_health(passes.limit(0), registry.limit(0))), 0)
-    return _read_or_empty(spark, f"{path}/monitor_state", empty)
+    passes = K.passes_of_tasks(read_table(spark, root, "road_passes"), tasks.select("task_id", "start_date", "end_date"))
+    counts = staged(T.monitor_camera_counts(passes, by), "camera-counts")
+    # Both sides are small tables of settings: a task without passes still reports every camera.
+    registered = registry.distinct().crossJoin(tasks.select("task_id"))
+    wanted = tasks.select("task_id", F.greatest(F.lit(0), F.coalesce("top_num", F.lit(DEFAULT_TOP_N))).alias("top_num"))
+    top = T.top_monitors_from_counts(counts.join(wanted, "task_id"), registry, F.col("top_num"), ["task_id", "top_num"]).drop("top_num")
+    state = T.monitor_state(T.health_from_counts(counts, registered, by), by)
+    _store({"monitor_state": state,
+            "topn_monitor_car_count": top.select("task_id", "monitor_id", "car_count"),
+            "topn_monitor_detail_info": T.top_monitor_details(passes, top, by),
+            "top10_speed_detail": T.fastest_passes(passes, T.top_speeding_from_counts(counts, 5, by), 10, by)}, path)
+    return _stored(f"{path}/monitor_state", state)
 
 
 def area_top_roads_report(spark: SparkSession, root: str, table: str = "area_top3_road", out: str | None = None,
                           task_id: int | None = None) -> DataFrame:
     """Top three roads per area for each task, saved over the named result table."""
     use_utc(spark)
-    passes, areas = read_table(spark, root, "road_passes"), read_table(spark, root, "area_info")
-    frames = [_stamp(T.area_top_roads(T.area_road_flow(passes.limit(0), areas), 3).drop("rank"), 0).limit(0)]
-    for t in runnable(spark, root, "area_top3", task_id):
-        flow = T.area_road_flow(T.passes_between(passes, t.start_date, t.end_date), areas)
-        frames.append(_stamp(T.area_top_roads(flow, 3).drop("rank"), t.task_id))
+    tasks = runnable(spark, root, "area_top3", task_id).select("task_id", "start_date", "end_date")
+    passes = K.passes_of_tasks(read_table(spark, root, "road_passes"), tasks)
+    flow = T.area_road_flow(passes, read_table(spark, root, "area_info"), ["task_id"])
     path = out or run_folder(spark, "area_top_roads_report")
-    _union(frames).write.mode("overwrite").option("path", f"{path}/{table}").saveAsTable(table)
+    top = T.area_top_roads(flow, 3, ["task_id"]).drop("rank")
+    top.write.mode("overwrite").option("path", f"{path}/{table}").saveAsTable(table)
     return spark.table(table)
 
 
 def route_conversion_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None) -> DataFrame:
-    """Step-to-step conversion rates along each task's checkpoint route, appended per task."""
+    """Step-to-step conversion rates along each task's checkpoint route, stored per task."""
     use_utc(spark)
-    passes = read_table(spark, root, "road_passes")
     path = out or run_folder(spark, "route_conversion_report")
-    outputs = {"monitor_convert_rate": []}
-    for t in runnable(spark, root, "convert_rate", task_id):
-        route = t.road_flow.split(",")
-        rates = T.route_conversion(T.route_prefix_counts(T.passes_between(passes, t.start_date, t.end_date), route))
-        outputs["monitor_convert_rate"].append(_stamp(rates, t.task_id))
-    _append_all(outputs, path)
-    empty = _stamp(T.route_conversion(T.route_prefix_counts(passes.limit(0), ["x", "y"])), 0)
-    return _read_or_empty(spark, f"{path}/monitor_convert_rate", empty)
+    tasks = runnable(spark, root, "convert_rate", task_id)
+    passes = K.passes_of_tasks(read_table(spark, root, "road_passes"), tasks.select("task_id", "start_date", "end_date"))
+    routes = tasks.select("task_id", F.split("road_flow", ",", -1).alias("route"))
+    rates = T.route_conversion(T.route_prefix_counts_by_task(passes, routes), ["task_id"])
+    _store({"monitor_convert_rate": rates}, path)
+    return _stored(f"{path}/monitor_convert_rate", rates)
 
 
 def random_extract_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None) -> DataFrame:
-    """Stratified car sample per task, with the sampled cars' passes and tracks appended."""
+    """Stratified car sample per task, with the sampled cars' passes and tracks stored beside it."""
     use_utc(spark)
-    passes = read_table(spark, root, "road_passes")
     path = out or run_folder(spark, "random_extract_report")
-    tasks = runnable(spark, root, "random_extract", task_id)
-    empty = _stamp(T.sample_cars(passes.limit(0), 1), 0).select("task_id", "car", "date", "date_hour")
-    _append_all({"random_extract_car": [
-        _stamp(T.sample_cars(T.passes_between(passes, t.start_date, t.end_date), t.extract_num, seed=t.task_id), t.task_id)
-        for t in tasks]}, path)
-    sampled = _read_or_empty(spark, f"{path}/random_extract_car", empty)
-    outputs = {"random_extract_car_detail_info": [], "car_track": []}
-    for t in tasks:
-        p = T.passes_between(passes, t.start_date, t.end_date)
-        mine = sampled.where(F.col("task_id") == t.task_id).drop("task_id")
-        outputs["random_extract_car_detail_info"].append(_stamp(T.sampled_car_details(p, mine), t.task_id))
-        cars = F.broadcast(mine.select("car").distinct())
-        outputs["car_track"].append(_stamp(T.car_tracks(p.join(cars, "car", "left_semi")), t.task_id))
-    _append_all(outputs, path)
-    return sampled.select("task_id", "car", "date", "date_hour")
+    tasks = runnable(spark, root, "random_extract", task_id).select("task_id", "start_date", "end_date", "extract_num")
+    passes = K.passes_of_tasks(read_table(spark, root, "road_passes"), tasks)
+    sample = T.sample_cars(passes, F.col("extract_num"), F.col("task_id").cast("int"), ["task_id", "extract_num"])
+    sample = staged(sample.drop("extract_num"), "sampled-cars")
+    cars = broadcast_if_bounded(sample.select("task_id", "car").distinct())
+    _store({"random_extract_car": sample,
+            "random_extract_car_detail_info": T.sampled_car_details(passes, sample, ["task_id"]),
+            "car_track": T.car_tracks(passes.join(cars, ["task_id", "car"], "left_semi"), ["task_id"])}, path)
+    return _stored(f"{path}/random_extract_car", sample)
 
 
 def tasks_in_id_range(spark: SparkSession, root: str, lo: int = 3, hi: int = 9, parts: int = 4) -> DataFrame:

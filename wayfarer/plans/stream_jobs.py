@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators.text import word_count as batch_word_totals
+from wayfarer.operators.traffic import passes_for_cars
 from wayfarer.session import run_folder, use_utc
 from wayfarer.sources.tables import read_table
 from wayfarer.sources.text import landed
 from wayfarer.streaming import jobs as S
-from wayfarer.streaming.records import (RECORD_KEYS, RECORD_SCHEMA, accepted, distinct_records, next_offsets, parse_pass_records,
-                                        pass_records)
+from wayfarer.streaming.records import (RECORD_KEYS, RECORD_SCHEMA, accepted, distinct_records, next_offsets, ordered_records,
+                                        parse_pass_records, pass_records)
 
 LANDING_SCHEMA = "file string, line_no bigint, received timestamp, value string"
 WATCH_SCHEMA = "car string, reason string, listed_at timestamp"
@@ -207,12 +208,30 @@ def write_pass_topic(spark: SparkSession, root: str, out: str | None = None, ser
     return records
 
 
-WRITE_PASS_TOPIC_SQL = """
-select 'road-pass' as topic, monitor_id as record_key,
+_PASS_TEXT = """
   concat_ws(chr(9), coalesce(strftime(date, '%Y-%m-%d'), ''), coalesce(monitor_id, ''), coalesce(camera_id, ''), coalesce(car, ''),
     coalesce(strftime(timezone('UTC', action_time), '%Y-%m-%d %H:%M:%S'), ''), coalesce(speed::varchar, ''),
-    coalesce(road_id, ''), coalesce(area_id, '')) as value
-from road_passes
+    coalesce(road_id, ''), coalesce(area_id, ''))
+"""
+
+WRITE_PASS_TOPIC_SQL = f"select 'road-pass' as topic, monitor_id as record_key, {_PASS_TEXT} as value from road_passes"
+
+
+def publish_watch_alerts(spark: SparkSession, root: str, start: str = "2026-03-01", end: str = "2026-03-28",
+                         out: str | None = None) -> DataFrame:
+    """Publish the passes of watched plates to partition 0 of one topic, so that consumers read them in time order."""
+    use_utc(spark)
+    passes = passes_for_cars(read_table(spark, root, "road_passes"), read_table(spark, root, "watch_plates"), start, end)
+    records, path = ordered_records(passes, "watch-alert"), out or run_folder(spark, "publish_watch_alerts")
+    records.write.mode("overwrite").partitionBy("topic", "topic_partition").parquet(path)
+    return spark.read.schema(records.schema).parquet(path).select(*records.columns)
+
+
+PUBLISH_WATCH_ALERTS_SQL = f"""
+select 'watch-alert' as topic, 0 as topic_partition, row_number() over (order by action_time, value) - 1 as record_offset,
+  null::varchar as record_key, value
+from (select action_time, {_PASS_TEXT} as value from road_passes
+      where date between date '2026-03-01' and date '2026-03-28' and car in (select car from watch_plates))
 """
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import text as X
-from wayfarer.operators.cells import CELL, put_cells, with_versions
+from wayfarer.operators.cells import CELL, apply_mutations, put_cells, with_versions
 from wayfarer.session import run_folder, use_utc
 from wayfarer.sources import snapshots
 from wayfarer.sources.sinks import write_by_bucket, write_delimited, write_sorted_delimited
@@ -135,3 +135,17 @@ r as (select f[1] as id, arg_max(f[2], (file, line_no)) as name, arg_max(f[3], (
 select id as row_key, 'info' as family, 'name' as qualifier, name as value from r
 union all select id, 'info', 'color', color from r
 """
+
+
+def cell_bulk_load(spark: SparkSession, root: str, store: str | None = None, max_versions: int = 3) -> DataFrame:
+    """Bulk-load the fruit files into the versioned table that already holds cells; returns the whole table.
+
+    The table is ``cells`` in ``store``, begun by replaying the mutation log if it is not there.
+    Cells that no line names stay as they were, and loading the same files again changes nothing.
+    """
+    puts = X.rows_to_cells(X.fruit_versions(_lines(spark, root, "fruit")), "id", "info", ["name", "color"], ts="ts")
+    store = store or run_folder(spark, "cell_bulk_load")
+    if snapshots.current(spark, store, "cells") is None:
+        snapshots.commit(spark, store, {"cells": apply_mutations(read_table(spark, root, "cell_log"), max_versions)})
+    snapshots.commit(spark, store, {"cells": put_cells(snapshots.current(spark, store, "cells"), puts, max_versions)})
+    return snapshots.current(spark, store, "cells").select(*CELL, "ts", "version", "value")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import traffic as T
-from wayfarer.session import use_utc
-from wayfarer.sources.tables import read_table
+from wayfarer.session import run_folder, use_utc
+from wayfarer.sources.tables import load_delimited, read_table
 
 
 def _passes(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +23,21 @@ def _areas(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "area_info")
 
 
+PASS_SCHEMA = ("date date, monitor_id string, camera_id string, car string, action_time timestamp, speed int, "
+               "road_id string, area_id string")
+
+
+def load_pass_tables(spark: SparkSession, passes: str, registry: str, location: str | None = None) -> DataFrame:
+    """Replace the tables ``monitor_flow_action`` and ``monitor_camera_info`` with the rows of tab-separated files.
+
+    Returns the loaded pass table. The files are written by ``sources.tables.write_table_text``.
+    """
+    use_utc(spark)
+    location = location or run_folder(spark, "load_pass_tables")
+    load_delimited(spark, registry, "monitor_id string, camera_id string", "monitor_camera_info", f"{location}/monitor_camera_info")
+    return load_delimited(spark, passes, PASS_SCHEMA, "monitor_flow_action", f"{location}/monitor_flow_action")
+
+
 def monitor_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per checkpoint, the cameras seen and the number of passes."""
     return T.monitor_summary(_passes(spark, root))

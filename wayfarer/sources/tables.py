@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wayfarer.functions.delimited import escape_field, unescape_field
 from wayfarer.session import run_folder
 
 
@@ -39,15 +42,21 @@ def read_named_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def load_delimited(spark: SparkSession, path: str, schema: str, table: str, sep: str = "\t",
-                   location: str | None = None) -> DataFrame:
-    """Replace catalog table ``table`` with the rows of a delimited text file read with ``schema``.
+def load_delimited(spark: SparkSession, path: str, schema: str, table: str, location: str | None = None) -> DataFrame:
+    """Replace catalog table ``table`` with the rows of tab-separated text, as :func:`write_table_text` writes it.
 
-    Fields are not quoted and a short row gives nulls for its missing fields.
+    A short row gives nulls for its missing fields, and so does a field that does not fit its type.
     """
-    df = spark.read.schema(schema).option("sep", sep).option("quote", "\u0000").option("mode", "PERMISSIVE").csv(path)
-    writer = df.write.mode("overwrite")
+    fields = F.split("value", "\t", -1)
+    columns = [unescape_field(F.get(fields, F.lit(i))).try_cast(f.dataType).alias(f.name)
+               for i, f in enumerate(StructType.fromDDL(schema))]
+    writer = spark.read.option("lineSep", "\n").text(path).select(*columns).write.mode("overwrite")
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(table)
     return spark.table(table)
+
+
+def write_table_text(df: DataFrame, path: str) -> None:
+    """Write rows as tab-separated text without a header; nulls, tabs, line ends and fractions of seconds survive."""
+    df.select(F.concat_ws("\t", *[escape_field(F.col(c)) for c in df.columns]).alias("value")).write.mode("overwrite").text(path)

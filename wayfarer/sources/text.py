@@ -15,6 +15,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line of every text file below ``folder``: the file's path from there, and the line.
+
+    ``folder`` is an absolute path or a URI. Subfolders are read too; files and folders whose
+    names begin with ``.`` or ``_`` are not. A line ends at a line feed, a carriage return, or
+    both together; empty lines are kept.
+    """
+    root = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    # The path is URL-encoded, but for plus signs, which decoding would turn into spaces.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return lines.select(F.substr(path, F.instr(path, root) + len(root)).alias("file"), "value")
+
+
 def check_day(day: str) -> str:
     """Validate a ``yyyy-MM-dd`` day; a malformed day is an error, never replaced by a default."""
     import datetime

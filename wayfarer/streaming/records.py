@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.timekeys import second_text
 from wayfarer.functions.values import empty_to_null, pad_left
+from wayfarer.operators.sequence import global_rank
 
 PASS_TOPIC = "road-pass"
 # Schema of a topic record as a Kafka source returns it after casting key and value.
@@ -61,12 +62,27 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull())
 
 
-def pass_records(passes: DataFrame, topic: str = PASS_TOPIC) -> DataFrame:
-    """Passes as keyed topic records: ``topic, record_key, value`` (tab-joined fields)."""
+def pass_text() -> Column:
+    """A pass as tab-joined text of its eight fields, nulls as empty ones."""
     fields = [F.date_format("date", "yyyy-MM-dd"), F.col("monitor_id"), F.col("camera_id"), F.col("car"),
               second_text("action_time"), F.col("speed").cast("string"), F.col("road_id"), F.col("area_id")]
-    value = F.concat_ws("\t", *[F.coalesce(c, F.lit("")) for c in fields])
-    return passes.select(F.lit(topic).alias("topic"), F.col("monitor_id").alias("record_key"), value.alias("value"))
+    return F.concat_ws("\t", *[F.coalesce(c, F.lit("")) for c in fields])
+
+
+def ordered_records(passes: DataFrame, topic: str, partition: int = 0) -> DataFrame:
+    """Passes as records of one topic partition, with offsets from 0 in the order of their times.
+
+    Passes of the same time are ordered by their text. The offsets come from a distributed
+    sort, so no task orders or numbers all rows.
+    """
+    ranked = global_rank(passes.select("action_time", pass_text().alias("value")), [F.col("action_time"), F.col("value")])
+    return ranked.select(F.lit(topic).alias("topic"), F.lit(partition).alias("topic_partition"), (F.col("rank") - 1).alias("record_offset"),
+                         F.lit(None).cast("string").alias("record_key"), "value")
+
+
+def pass_records(passes: DataFrame, topic: str = PASS_TOPIC) -> DataFrame:
+    """Passes as keyed topic records: ``topic, record_key, value`` (tab-joined fields)."""
+    return passes.select(F.lit(topic).alias("topic"), F.col("monitor_id").alias("record_key"), pass_text().alias("value"))
 
 
 def next_offsets(records: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
