@@ -91,3 +91,19 @@ def test_report_rankings_from_counts_equal_direct(spark, sf01):
     a = T.finish_health(T.health_from_counts(counts, registry)).collect()
     b = T.finish_health(T.monitor_health(passes, registry)).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_nightly_reports_equal_single_ones_and_repeat(spark, sf001, tmp_path):
+    out = str(tmp_path / "night")
+    first = sorted(map(tuple, R.nightly_traffic_reports(spark, sf001, out).collect()))
+    stored = {t: spark.read.parquet(f"{out}/{t}").count() for t in ("ingest/passes", "monitor_flow_report/topn_monitor_detail_info", "random_extract_report/car_track")}
+    assert sorted(map(tuple, R.nightly_traffic_reports(spark, sf001, out).collect())) == first
+    assert stored == {t: spark.read.parquet(f"{out}/{t}").count() for t in stored}
+    assert [r[0] for r in first] == sorted(r.task_id for r in R.task_dispatch(spark, sf001).where("runnable").collect())
+    passes = spark.read.parquet(f"{out}/ingest/passes")
+    dates = {r.task_id: r for r in R.task_parameters(spark, sf001).collect()}
+    for task_id, report, read, rows in first:
+        assert read == passes.where(passes.date.between(dates[task_id].start_date, dates[task_id].end_date)).count()
+        if report != "area_top_roads_report":
+            single = R.RUNNERS[report](spark, sf001, out=str(tmp_path / str(task_id)), task_id=task_id, passes=passes)
+            assert rows == single.count()

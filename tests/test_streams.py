@@ -1,5 +1,6 @@
 """Stream jobs give the one-batch result however their input is cut, repeated and restarted."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -11,7 +12,7 @@ from wayfarer.plans import stream_jobs as J
 from wayfarer.sources.tables import read_table
 
 STREAMS = [J.road_speed_live, J.speed_sum_per_batch, J.resumable_pass_counts, J.watchlist_alerts_live,
-           J.batch_word_count, J.running_word_count, J.windowed_word_count]
+           J.batch_word_count, J.running_word_count, J.windowed_word_count, J.silent_monitors_live]
 
 
 def _sorted(df) -> list:
@@ -58,3 +59,25 @@ def test_no_hits_and_no_records_give_no_rows(spark, sf001, tmp_path):
 
 def test_running_word_count_equals_batch(spark, sf001):
     assert _sorted(J.running_word_count(spark, sf001).select("word", F.col("count"))) == _sorted(J.batch_text_word_count(spark, sf001))
+
+
+def _records(spark, arrivals):
+    """Made-up topic records: (monitor, hours after the start) for each arrival."""
+    start = dt.datetime(2026, 3, 1)
+    rows = [("road-pass", 0, i, m, f"2026-03-01\t{m}\t00001\t\t2026-03-01 00:00:00\t50\t1\t01", start + dt.timedelta(hours=h))
+            for i, (m, h) in enumerate(arrivals)]
+    return spark.createDataFrame(rows, J.RECORD_SCHEMA)
+
+
+def test_silence_alarm_is_open_until_the_checkpoint_reports_again(spark, tmp_path):
+    feed, job = str(tmp_path / "feed"), str(tmp_path / "job")
+    at = lambda h: dt.datetime(2026, 3, 1) + dt.timedelta(hours=h)
+    run = lambda: _sorted(J.silent_monitors_live(spark, "", source=feed, path=job))
+    alarms = lambda batch: _sorted(spark.read.parquet(f"{job}/alarms").where(F.col("batch_id") == batch).select("monitor_id", "last_seen"))
+    _records(spark, [("0001", 0), ("0002", 1), ("0003", 7), ("0003", 1)]).coalesce(1).write.parquet(feed)
+    assert run() == [("0001", at(0), None)] and alarms(0) == [("0001", at(0))]
+    _records(spark, [("0001", 8), ("0002", 7), ("0002", 7)]).coalesce(1).write.mode("append").parquet(feed)
+    assert run() == [("0001", at(0), at(8))] and alarms(1) == []
+    _records(spark, [("0001", 20), ("0003", 4)]).coalesce(1).write.mode("append").parquet(feed)
+    assert run() == [("0001", at(0), at(8)), ("0001", at(8), at(20)), ("0002", at(7), None), ("0003", at(7), None)]
+    assert alarms(2) == [("0002", at(7)), ("0003", at(7))] and run() == run()

@@ -70,3 +70,20 @@ def unfollow_inboxes(inbox: DataFrame, removed: DataFrame) -> DataFrame:
     """Remove all of a followee's posts from the follower's inbox for each removed edge."""
     gone = removed.select(F.col("follower").alias("reader"), F.col("followee").alias("author"))
     return inbox.join(gone, ["reader", "author"], "left_anti")
+
+
+def follow_suggestions(edges: DataFrame, n: int = 10) -> DataFrame:
+    """For each reader the ``n`` users most followed by those the reader follows, ties by user id.
+
+    Users the reader already follows, and the reader, are no candidates. Readers meet candidates
+    through the users between them; adaptive skew handling splits a user between very many.
+    ``shared`` is counted before the shuffle as well, and known edges are removed after it.
+    """
+    links = edges.where(F.col("follower") != F.col("followee"))
+    reads = links.select(F.col("follower").alias("reader"), F.col("followee").alias("_via"))
+    leads = links.select(F.col("follower").alias("_via"), F.col("followee").alias("candidate"))
+    met = reads.join(leads, "_via").where(F.col("reader") != F.col("candidate"))
+    shared = met.groupBy("reader", "candidate").agg(F.count(F.lit(1)).alias("shared"))
+    new = shared.join(reads.withColumnRenamed("_via", "candidate"), ["reader", "candidate"], "left_anti")
+    w = Window.partitionBy("reader").orderBy(F.desc("shared"), "candidate")
+    return new.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)

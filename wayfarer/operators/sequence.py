@@ -137,3 +137,24 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> Da
     ranked = s.join(F.broadcast(offsets), "_pid")
     pos = F.col("_off") + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)) + 1
     return ranked.withColumn(out, pos.cast("bigint")).drop("_pid", "_mid", "_off")
+
+
+def latest_before(rows: DataFrame, events: DataFrame, keys: Sequence[str], time_col: str, value_col: str, out: str,
+                  bucket: str = "hour") -> DataFrame:
+    """Add ``out`` to ``rows``: time and value of the key's last event at or before the row's own time, else null.
+
+    ``events`` holds ``keys``, ``time_col`` and ``value_col``; of several events at one time the least value counts.
+    Every row is kept, also one without a key. Only events of keys that ``rows`` hold are ordered. Each time bucket
+    is ordered on its own, and the last event of a bucket is handed on to the later buckets of its key.
+    """
+    wanted = events.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    found = wanted.groupBy(*keys, time_col).agg(F.min(value_col).alias(value_col))
+    found = found.select(*keys, time_col, F.struct(time_col, value_col).alias("_event"))
+    asked = rows.select(*keys, time_col, F.struct(*rows.columns).alias("_row"))
+    both = _with_bucket(found.unionByName(asked, allowMissingColumns=True), keys, time_col, bucket, None)
+    so_far = Window.partitionBy(*keys, _B).orderBy(time_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    asked = both.withColumn("_here", F.max("_event").over(so_far)).where(F.col("_row").isNotNull())
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (both.groupBy(*keys, _B).agg(F.max("_event").alias("_event"))
+                 .select(*keys, _B, F.max("_event").over(earlier).alias("_earlier")))
+    return asked.join(handed_on, [*keys, _B], "left").select("_row.*", F.coalesce("_here", "_earlier").alias(out))

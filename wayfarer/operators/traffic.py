@@ -17,7 +17,7 @@ from wayfarer.functions.packed import pack_entries, replace_value
 from wayfarer.functions.timekeys import (date_hour_key, day_key, five_minute_key, floor_seconds,
                                          minute_key, second_text)
 from wayfarer.operators.joins import broadcast_if_bounded
-from wayfarer.operators.sequence import following, ordered_concat, previous_value
+from wayfarer.operators.sequence import following, ordered_concat, previous_value, running_sum
 from wayfarer.sources.tables import staged
 
 PASS_COLUMNS = ["date", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id", "area_id"]
@@ -351,8 +351,57 @@ def companion_cars(passes: DataFrame, cars: DataFrame, start, end, busy_cars: in
     return by_monitor.groupBy("car", "companion").agg(F.sum("_n").alias("meetings"), F.count(F.lit(1)).alias("monitors"))
 
 
+def cloned_plates(passes: DataFrame, start, end, gap_s: int = 60) -> DataFrame:
+    """Pairs of sightings of one plate at two monitors at most ``gap_s`` seconds apart.
+
+    The earlier sighting comes first; of two at the same time, the one at the smaller monitor id.
+    Repeated passes and further cameras of a monitor change nothing, and plates compare as exact text.
+
+    Sightings meet by plate and time slot of ``gap_s`` seconds, so a plate that is seen very often
+    is spread over its slots and never compared with itself over the whole period.
+    """
+    seen = (passes_between(passes, start, end).where(F.col("car").isNotNull())
+            .select("car", "monitor_id", F.col("action_time").alias("seen_at")).distinct())
+    slot = floor_seconds("seen_at", gap_s)
+    first = seen.withColumn("_slot", slot)
+    other = seen.select("car", F.col("monitor_id").alias("other_monitor_id"), F.col("seen_at").alias("other_seen_at"),
+                        F.explode(F.array(slot, slot - F.make_dt_interval(secs=F.lit(gap_s)))).alias("_slot"))
+    apart = F.unix_micros("other_seen_at") - F.unix_micros("seen_at")
+    in_order = (apart > 0) | ((apart == 0) & (F.col("monitor_id") < F.col("other_monitor_id")))
+    near = (F.col("monitor_id") != F.col("other_monitor_id")) & in_order & (apart <= gap_s * 1_000_000)
+    return first.join(other, ["car", "_slot"]).where(near).select("car", "monitor_id", "seen_at", "other_monitor_id", "other_seen_at")
+
+
 # ---- tracks and sequences ------------------------------------------------------------
 
+def checkpoint_travel_times(passes: DataFrame, start, end, longest_s: int = 3600) -> DataFrame:
+    """Trips from one monitor straight to another: their number, median and 90th percentile in seconds.
+
+    A trip is a pass and the car's next pass, at another monitor and at most ``longest_s`` seconds later.
+    A percentile is the shortest trip time that so many percent of the trips do not exceed. Repeated passes
+    change nothing.
+
+    Trips are counted by duration first. The durations of a pair of monitors are then added up second by
+    second, so that no task holds all trips of a busy pair.
+    """
+    p = passes_between(passes, start, end).where(F.col("car").isNotNull()).select("car", *PASS_ORDER).distinct()
+    p = p.withColumn("_stop", F.struct("monitor_id", "action_time"))
+    p = previous_value(p, ["car"], "action_time", PASS_ORDER, "_stop", "_from")
+    took = F.unix_micros("action_time") - F.unix_micros("_from.action_time")
+    trips = p.where((F.col("_from.monitor_id") != F.col("monitor_id")) & (took <= longest_s * 1_000_000))
+    pair = ["from_monitor", "to_monitor"]
+    times = staged(trips.groupBy(F.col("_from.monitor_id").alias(pair[0]), F.col("monitor_id").alias(pair[1]),
+                                 F.timestamp_micros(took).alias("_took")).agg(F.count(F.lit(1)).alias("_n")), "trip-times")
+    upto = running_sum(times, pair, "_took", ["_took"], "_n", "_upto", bucket="second")
+    upto = upto.join(times.groupBy(*pair).agg(F.sum("_n").alias("trips")), pair)
+
+    def not_exceeded_by(percent: int) -> Column:
+        reached = F.col("_upto") * 100 >= F.col("trips") * percent
+        return F.min(F.when(reached, F.unix_micros("_took"))) / F.lit(1e6)
+
+    return upto.groupBy(*pair, "trips").agg(not_exceeded_by(50).alias("median_seconds"), not_exceeded_by(90).alias("p90_seconds"))
+
+
 def car_tracks(passes: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Per car: monitor ids of all its passes in order, comma-joined; date of the last pass."""
     p = passes.where(F.col("car").isNotNull())

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.network import ip_to_number, number_to_ip
+from wayfarer.functions.network import ip_to_number, number_to_ip, url_host
 from wayfarer.functions.region import place_parts
 from wayfarer.functions.useragent import browser_of, os_of
 from wayfarer.functions.values import DECIMAL_2, EPOCH_SECONDS, WHOLE_NUMBER, is_blank, strip
 from wayfarer.operators.joins import broadcast_if_bounded
-from wayfarer.operators.sequence import previous_value, running_sum
+from wayfarer.operators.sequence import latest_before, previous_value, running_sum
 
 FIELD_SEP = r"\^A"
 # Event names the tracker sends: launch, page view, charge request, charge success, charge refund, custom event.
@@ -228,6 +228,26 @@ def order_payments(events: DataFrame) -> DataFrame:
                          F.col("_request.pt").alias("payment_type"))
 
 
+def payment_sources(events: DataFrame) -> DataFrame:
+    """Each paid order with the buyer's last page view up to the payment and the host that brought that visit in.
+
+    An order counts once, by its earliest payment with an order and a member id. ``inbound`` is the referring
+    host of the first page view of the session of that view, ``direct`` if there is none; without a view both
+    are null. Repeated events and later page views change nothing. The last view is found by member and hour,
+    so a member with very many views is spread over many tasks.
+    """
+    paid = events.where((F.col("en") == "e_cs") & ~is_blank("oid") & ~is_blank("u_mid")).groupBy("oid").agg(
+        F.min(F.struct("s_time", "u_mid")).alias("_payment")).select("oid", "_payment.*")
+    views = events.where((F.col("en") == "e_pv") & F.col("u_sd").isNotNull())
+    last = latest_before(paid, views.where(F.col("u_mid").isNotNull()), ["u_mid"], "s_time", "u_sd", "_view")
+    entries = views.groupBy("u_sd").agg(F.min(F.struct("s_time", "row_key", "p_ref")).alias("_entry"))
+    entries = entries.select("u_sd", F.coalesce(url_host(F.col("_entry.p_ref")), F.lit("direct")).alias("inbound"))
+    amounts = order_payments(events).select("oid", "amount", "currency_type")
+    visits = last.withColumn("u_sd", F.col("_view.u_sd")).join(entries, "u_sd", "left").join(amounts, "oid", "left")
+    return visits.select("oid", "u_mid", F.col("s_time").alias("paid_at"), F.col("_view.s_time").alias("last_view_at"),
+                         "inbound", "amount", "currency_type")
+
+
 def typed_events(events: DataFrame) -> DataFrame:
     """Stored events with typed amount and duration and the tracker's payload validity rules."""
     amount = order_amount("cua")

@@ -122,3 +122,18 @@ p as (""" + PUBLISH_POSTS_SQL + """),
 t as (select * from (select *, row_number() over (partition by author order by ts_ms desc, post_id desc) as r from p) where r <= 2)
 select l.follower as reader, t.author, t.post_id, t.ts_ms from l join t on t.author = l.followee where l.last_kind = 'follow'
 """
+
+
+def follow_suggestions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Whom to follow next: the users most followed by those a reader already follows."""
+    return G.follow_suggestions(G.follow_graph(_activity(spark, root)), n)
+
+
+FOLLOW_SUGGESTIONS_SQL = "with " + _LAST_ACTION_CTE + """,
+f as (select follower, followee from l where last_kind = 'follow'),
+c as (select a.follower as reader, b.followee as candidate, count(distinct a.followee) as shared
+      from f a join f b on b.follower = a.followee where a.follower <> b.followee group by all),
+n as (select * from c anti join f on f.follower = c.reader and f.followee = c.candidate)
+select *, row_number() over (partition by reader order by shared desc, candidate)::int as position from n
+qualify position <= 10
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from wayfarer.operators import tasks as K
 from wayfarer.operators import traffic as T
 from wayfarer.operators.joins import broadcast_if_bounded
+from wayfarer.operators.traffic import PASS_COLUMNS
+from wayfarer.plans.stream_jobs import pass_feed_ingest
 from wayfarer.session import build_session, run_folder, use_utc
 from wayfarer.sources.jdbc import id_range_slices
 from wayfarer.sources.tables import read_table, staged
@@ -40,6 +42,11 @@ def runnable(spark: SparkSession, root: str, task_type: str, task_id: int | None
     return task_parameters(spark, root).join(d.select("task_id"), "task_id", "left_semi")
 
 
+def _passes(spark: SparkSession, root: str, passes: DataFrame | None) -> DataFrame:
+    """The passes a report was given, or else those below ``root``."""
+    return read_table(spark, root, "road_passes") if passes is None else passes
+
+
 def _store(outputs: dict[str, DataFrame], path: str) -> None:
     """Store each output's rows by task id, as one job per table.
 
@@ -55,7 +62,8 @@ def _stored(path: str, like: DataFrame) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def monitor_flow_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None) -> DataFrame:
+def monitor_flow_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None,
+                        passes: DataFrame | None = None) -> DataFrame:
     """Checkpoint health totals per task, with the ranking, detail and speed tables stored beside them.
 
     The passes are read three times for any number of tasks: health, ranking and speed bands
@@ -65,7 +73,7 @@ def monitor_flow_report(spark: SparkSession, root: str, out: str | None = None,
     registry, by = read_table(spark, root, "monitor_cameras"), ["task_id"]
     path = out or run_folder(spark, "monitor_flow_report")
     tasks = runnable(spark, root, "monitor_flow", task_id)
-    passes = K.passes_of_tasks(read_table(spark, root, "road_passes"), tasks.select("task_id", "start_date", "end_date"))
+    passes = K.passes_of_tasks(_passes(spark, root, passes), tasks.select("task_id", "start_date", "end_date"))
     counts = staged(T.monitor_camera_counts(passes, by), "camera-counts")
     # Both sides are small tables of settings: a task without passes still reports every camera.
     registered = registry.distinct().crossJoin(tasks.select("task_id"))
@@ -80,11 +88,11 @@ def monitor_flow_report(spark: SparkSession, root: str, out: str | None = None,
 
 
 def area_top_roads_report(spark: SparkSession, root: str, table: str = "area_top3_road", out: str | None = None,
-                          task_id: int | None = None) -> DataFrame:
+                          task_id: int | None = None, passes: DataFrame | None = None) -> DataFrame:
     """Top three roads per area for each task, saved over the named result table."""
     use_utc(spark)
     tasks = runnable(spark, root, "area_top3", task_id).select("task_id", "start_date", "end_date")
-    passes = K.passes_of_tasks(read_table(spark, root, "road_passes"), tasks)
+    passes = K.passes_of_tasks(_passes(spark, root, passes), tasks)
     flow = T.area_road_flow(passes, read_table(spark, root, "area_info"), ["task_id"])
     path = out or run_folder(spark, "area_top_roads_report")
     top = T.area_top_roads(flow, 3, ["task_id"]).drop("rank")
@@ -92,24 +100,26 @@ def area_top_roads_report(spark: SparkSession, root: str, table: str = "area_top
     return spark.table(table)
 
 
-def route_conversion_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None) -> DataFrame:
+def route_conversion_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None,
+                            passes: DataFrame | None = None) -> DataFrame:
     """Step-to-step conversion rates along each task's checkpoint route, stored per task."""
     use_utc(spark)
     path = out or run_folder(spark, "route_conversion_report")
     tasks = runnable(spark, root, "convert_rate", task_id)
-    passes = K.passes_of_tasks(read_table(spark, root, "road_passes"), tasks.select("task_id", "start_date", "end_date"))
+    passes = K.passes_of_tasks(_passes(spark, root, passes), tasks.select("task_id", "start_date", "end_date"))
     routes = tasks.select("task_id", F.split("road_flow", ",", -1).alias("route"))
     rates = T.route_conversion(T.route_prefix_counts_by_task(passes, routes), ["task_id"])
     _store({"monitor_convert_rate": rates}, path)
     return _stored(f"{path}/monitor_convert_rate", rates)
 
 
-def random_extract_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None) -> DataFrame:
+def random_extract_report(spark: SparkSession, root: str, out: str | None = None, task_id: int | None = None,
+                          passes: DataFrame | None = None) -> DataFrame:
     """Stratified car sample per task, with the sampled cars' passes and tracks stored beside it."""
     use_utc(spark)
     path = out or run_folder(spark, "random_extract_report")
     tasks = runnable(spark, root, "random_extract", task_id).select("task_id", "start_date", "end_date", "extract_num")
-    passes = K.passes_of_tasks(read_table(spark, root, "road_passes"), tasks)
+    passes = K.passes_of_tasks(_passes(spark, root, passes), tasks)
     sample = T.sample_cars(passes, F.col("extract_num"), F.col("task_id").cast("int"), ["task_id", "extract_num"])
     sample = staged(sample.drop("extract_num"), "sampled-cars")
     cars = broadcast_if_bounded(sample.select("task_id", "car").distinct())
@@ -152,6 +162,29 @@ RUNNERS = {"monitor_flow_report": monitor_flow_report, "area_top_roads_report":
            "route_conversion_report": route_conversion_report, "random_extract_report": random_extract_report}
 
 
+
+def nightly_traffic_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """From raw topic records to finished reports: how many passes and result rows each runnable task had.
+
+    The records are stored as a typed table with the rejected ones beside it, then every report runs once for
+    all its tasks on that table. All outputs go below ``out``; a second run there replaces them.
+    """
+    path = out or run_folder(spark, "nightly_traffic_reports")
+    passes = pass_feed_ingest(spark, root, f"{path}/ingest").select(*PASS_COLUMNS)
+    tasks = task_dispatch(spark, root).where("runnable").select("task_id", "report")
+    dates = task_parameters(spark, root).join(tasks, "task_id", "left_semi").select("task_id", "start_date", "end_date")
+    read = K.passes_of_tasks(passes, dates).groupBy("task_id").agg(F.count(F.lit(1)).alias("passes"))
+    results = None
+    for name, report in RUNNERS.items():
+        rows = report(spark, root, out=f"{path}/{name}", passes=passes).select("task_id")
+        results = rows if results is None else results.unionByName(rows)
+    written = results.groupBy("task_id").agg(F.count(F.lit(1)).alias("result_rows"))
+    summary = tasks.join(read, "task_id", "left").join(written, "task_id", "left").fillna(0, ["passes", "result_rows"])
+    summary = summary.select("task_id", "report", "passes", "result_rows")
+    summary.write.mode("overwrite").parquet(f"{path}/summary")
+    return spark.read.parquet(f"{path}/summary")
+
+
 def run_task(spark: SparkSession, root: str, task_id: int) -> DataFrame:
     """Run the report a task asks for; a task that cannot run raises with its reason."""
     row = task_dispatch(spark, root).where(F.col("task_id") == task_id).first()

@@ -171,6 +171,35 @@ where car in (select car from watch_plates)
 """
 
 
+def silent_monitors_live(spark: SparkSession, root: str, source: str | None = None, path: str | None = None,
+                         max_files: int | None = None, limit: str = "6 hours") -> DataFrame:
+    """Live alarm for checkpoints that stop reporting: every silence longer than ``limit``, open ones without ``back_at``.
+
+    After each batch the alarms open at that moment are stored below ``<path>/alarms``, by batch. ``path`` and
+    ``source`` are those of :func:`resumable_pass_counts`.
+    """
+    use_utc(spark)
+    path = path or run_folder(spark, "silent_monitors_live")
+
+    def raise_alarms(batch_id: int) -> None:
+        newest = S.newest_arrivals(spark, path, batch_id)
+        now = F.lit(newest.agg(F.max("last_seen")).first()[0]).cast("timestamp")
+        S.write_batch(newest.where(now > F.col("last_seen") + F.expr(f"INTERVAL {limit}")), batch_id, f"{path}/alarms")
+
+    measure = lambda records: S.arrival_panes(records, limit)
+    stream = record_stream(spark, source or _table_path(root, "pass_feed"), max_files)
+    S.run_stream(stream, path, [], measure, then=raise_alarms).awaitTermination()
+    return S.silences(S.stored_rows(spark, path, measure(spark.createDataFrame([], RECORD_SCHEMA))), limit)
+
+
+SILENT_MONITORS_LIVE_SQL = "with " + _PARSE_CTE + """,
+n as (select monitor_id, arrival_time as last_seen, lead(arrival_time) over (partition by monitor_id order by arrival_time) as back_at
+      from q where monitor_id is not null)
+select * from n
+where coalesce(back_at, (select max(arrival_time) from q where monitor_id is not null)) > last_seen + interval 6 hour
+"""
+
+
 def feed_next_offsets(spark: SparkSession, root: str, ledger: str | None = None, out: str | None = None) -> DataFrame:
     """Consume the topic from the ledger's offsets, write the output, then save the new ledger."""
     use_utc(spark)

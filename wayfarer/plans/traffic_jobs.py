@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import traffic as T
+from wayfarer.operators.forecast import flow_forecast as forecast_flow
 from wayfarer.session import run_folder, use_utc
 from wayfarer.sources.tables import load_delimited, read_table
 
@@ -208,6 +209,45 @@ where a.car in (select car from watch_plates) group by 1, 2
 """
 
 
+def cloned_plates(spark: SparkSession, root: str, start: str = "2026-03-01", end: str = "2026-03-28") -> DataFrame:
+    """Plates that are probably cloned: seen at two checkpoints within one minute."""
+    return T.cloned_plates(_passes(spark, root), start, end)
+
+
+CLONED_PLATES_SQL = """
+with p as (select distinct car, monitor_id, action_time as at from road_passes
+           where car is not null and date between date '2026-03-01' and date '2026-03-28')
+select a.car, a.monitor_id, a.at as seen_at, b.monitor_id as other_monitor_id, b.at as other_seen_at
+from p a join p b on a.car = b.car and a.monitor_id <> b.monitor_id and b.at between a.at and a.at + interval 60 second
+where a.at < b.at or a.monitor_id < b.monitor_id
+"""
+
+
+def checkpoint_travel_times(spark: SparkSession, root: str, start: str = "2026-03-01", end: str = "2026-03-28") -> DataFrame:
+    """How many cars drive straight from one checkpoint to another, and how long they take."""
+    return T.checkpoint_travel_times(_passes(spark, root), start, end)
+
+
+CHECKPOINT_TRAVEL_TIMES_SQL = """
+with p as (select distinct car, action_time, monitor_id, camera_id from road_passes
+           where car is not null and date between date '2026-03-01' and date '2026-03-28'),
+n as (select monitor_id as from_monitor, lead(monitor_id) over w as to_monitor,
+             epoch_us(lead(action_time) over w) - epoch_us(action_time) as us
+      from p window w as (partition by car order by action_time, monitor_id, camera_id)),
+r as (select *, row_number() over (partition by from_monitor, to_monitor order by us) as i,
+             count(*) over (partition by from_monitor, to_monitor) as trips
+      from n where from_monitor <> to_monitor and us <= 3600000000)
+select from_monitor, to_monitor, trips, min(us) filter (where i * 100 >= trips * 50) / 1e6 as median_seconds,
+       min(us) filter (where i * 100 >= trips * 90) / 1e6 as p90_seconds
+from r group by from_monitor, to_monitor, trips
+"""
+
+
+def flow_forecast(spark: SparkSession, root: str, cutoff: str = "2026-03-22 00:00:00", days: int = 7) -> DataFrame:
+    """Expected passes per checkpoint and hour for the coming week, beside what then happened."""
+    return forecast_flow(_passes(spark, root), cutoff, days)
+
+
 def camera_outages(spark: SparkSession, root: str, start: str = "2026-03-01", end: str = "2026-03-28") -> DataFrame:
     """Every unbroken run of days on which a registered camera recorded nothing."""
     return T.camera_outages(_registry(spark, root), _passes(spark, root), start, end)

@@ -166,6 +166,27 @@ from (select oid, min(s_time) filter (where en = 'e_cs') as paid_at, min(s_time)
 """
 
 
+def payment_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Which sites bring paying customers: each paid order with the referring host of the buyer's last visit."""
+    return W.payment_sources(_events(spark, root))
+
+
+PAYMENT_SOURCES_SQL = """
+with p as (select oid, min({'at': s_time, 'm': u_mid}) as x from event_log
+           where en = 'e_cs' and trim(oid, ' \t\n\r\f\v') <> '' and trim(u_mid, ' \t\n\r\f\v') <> '' group by oid),
+v as (select * from event_log where en = 'e_pv' and u_sd is not null),
+l as (select p.oid, s_time, u_sd, row_number() over (partition by p.oid order by s_time desc, u_sd) as n
+      from p join v on v.u_mid = p.x.m and v.s_time <= p.x.at),
+e as (select u_sd, p_ref, row_number() over (partition by u_sd order by s_time, row_key, p_ref nulls first) as n from v)
+select p.oid, p.x.m as u_mid, p.x.at as paid_at, l.s_time as last_view_at,
+  case when l.oid is not null then
+    coalesce(nullif(lower(regexp_extract(p_ref, '^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1)), ''), 'direct') end as inbound,
+  o.amount, o.currency_type
+from p left join l on l.oid = p.oid and l.n = 1 left join e on e.u_sd = l.u_sd and e.n = 1
+join (""" + ORDER_PAYMENTS_SQL + """) o on o.oid = p.oid
+"""
+
+
 def sessionize(spark: SparkSession, root: str, gap_s: int = 360) -> DataFrame:
     """Each visitor's sessions, split by more than six minutes of inactivity."""
     return W.sessionize(_events(spark, root), gap_s)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.streaming.records import accepted, parse_pass_records
@@ -59,6 +59,40 @@ def sliding_word_count(panes: DataFrame, length: str = "6 seconds", slide: str =
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
+def arrival_panes(records: DataFrame, limit: str) -> DataFrame:
+    """First and last arrival per monitor and clock interval of length ``limit``; a silence longer than that never fits inside one."""
+    p = accepted(parse_pass_records(records)).where(F.col("monitor_id").isNotNull())
+    return p.groupBy("monitor_id", F.window("arrival_time", limit)["start"].alias("pane")).agg(
+        F.min("arrival_time").alias("first_seen"), F.max("arrival_time").alias("last_seen"))
+
+
+def silences(panes: DataFrame, limit: str) -> DataFrame:
+    """Times longer than ``limit`` without a record of a monitor, from panes in any number of parts.
+
+    ``back_at`` is null while the silence lasts, measured at the newest arrival of any monitor.
+    """
+    p = panes.groupBy("monitor_id", "pane").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    now = F.lit(panes.agg(F.max("last_seen")).first()[0]).cast("timestamp")
+    back = F.lead("first_seen").over(Window.partitionBy("monitor_id").orderBy("pane"))
+    gaps = p.select("monitor_id", "last_seen", back.alias("back_at"))
+    return gaps.where(F.coalesce("back_at", now) > F.col("last_seen") + F.expr(f"INTERVAL {limit}"))
+
+
+def newest_arrivals(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """Each monitor's newest arrival up to a batch, stored for the next one.
+
+    A batch adds its own panes to what its predecessor stored, so its cost does not grow with the
+    stream, and a replayed batch stores the same again.
+    """
+    schema = "monitor_id string, last_seen timestamp"
+    new = spark.read.parquet(f"{folder}/out").where(F.col(BATCH) == batch_id).select("monitor_id", "last_seen")
+    if batch_id > 0:
+        known = spark.read.schema(f"{schema}, {BATCH} bigint").parquet(f"{folder}/newest")
+        new = new.unionByName(known.where(F.col(BATCH) == batch_id - 1).drop(BATCH))
+    write_batch(new.groupBy("monitor_id").agg(F.max("last_seen").alias("last_seen")), batch_id, f"{folder}/newest")
+    return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(f"{folder}/newest").where(F.col(BATCH) == batch_id).drop(BATCH)
+
+
 # ---- running ---------------------------------------------------------------------------
 
 def write_batch(df: DataFrame, batch_id: int, out: str) -> None:
@@ -67,18 +101,26 @@ def write_batch(df: DataFrame, batch_id: int, out: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(out))
 
 
-def run_stream(stream: DataFrame, folder: str, keys: Sequence[str], measure: Callable[[DataFrame], DataFrame], once: bool = True):
+def run_stream(stream: DataFrame, folder: str, keys: Sequence[str], measure: Callable[[DataFrame], DataFrame], once: bool = True,
+               then: Callable[[int], None] | None = None):
     """Store ``measure`` of each micro-batch's new rows below ``folder``; returns the started query.
 
     Spark keeps the ``keys`` of all rows read as state in the checkpoint, without an expiry, so
     a row counts once however late or often it is delivered. ``folder`` holds the checkpoint and
     the output: a later run goes on where this one stopped, and a batch replayed after a restart
     replaces its own output. With ``once`` the query processes what is available and stops.
+    Measures that repeated rows do not change need no ``keys``, and then no state is kept.
+    ``then`` is called with the id of each batch once its measures are stored.
     """
+    def store(rows: DataFrame, batch_id: int) -> None:
+        write_batch(measure(rows), batch_id, f"{folder}/out")
+        if then:
+            then(batch_id)
+
     nothing = stream.sparkSession.createDataFrame([], stream.schema)
     write_batch(measure(nothing), -1, f"{folder}/out")
-    writer = (stream.dropDuplicates(list(keys)).writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-              .foreachBatch(lambda rows, batch_id: write_batch(measure(rows), batch_id, f"{folder}/out")))
+    rows = stream.dropDuplicates(list(keys)) if keys else stream
+    writer = rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(store)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
