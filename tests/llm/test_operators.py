@@ -192,7 +192,7 @@ def test_packed_pieces_hold_every_token_once(docs, texts, no_docs):
     from wayfarer.llm.jobs import default_tokenizer
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    rows = packing.pack(packing.document_pieces(docs, default_tokenizer(), size=256, with_ids=True), 256, group_pieces=100).collect()
+    rows = packing.pack(packing.document_pieces(docs, default_tokenizer(), size=256, with_ids=True, remember=False), 256, group_pieces=100).collect()
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)

@@ -104,7 +104,8 @@ class WordEncoder:
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int = SEQUENCE_TOKENS,
-                    with_ids: bool = False, keep: tuple[str, ...] = (), vocabulary: int = 1 << 16) -> DataFrame:
+                    with_ids: bool = False, keep: tuple[str, ...] = (), vocabulary: int = 1 << 16,
+                    remember: bool = True) -> DataFrame:
     """Tokenise ``text`` of every row, add ``end_id`` and cut the ids into pieces of at most ``size``.
 
     Returns one row per piece: doc_id, start (ids of the document before it), length, ids_crc32
@@ -113,7 +114,8 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int
     ``vocabulary`` of at most 65536, ``ids`` is an array<smallint> with those above 32767 wrapped
     around, which halves what is moved between machines; ``pack`` turns it into an array<int>. A
     null or empty text has the end id alone. Repeated rows each give their own pieces. ``tokenizer`` is
-    a file every executor can read.
+    a file every executor can read. With ``remember`` a Python worker keeps the words it has met
+    for its next task, about 100 MB; without, it frees them after each, for jobs with other work to follow.
     """
     tail = array("I", [end_id]).tobytes()
     docs = docs.select("doc_id", "text", *keep)
@@ -138,6 +140,9 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int
                 kinds = [pa.int64()] * 5 + [pa.list_(pa.int16() if short else pa.int32())] * with_ids
                 copied = [part.column(name).take(pa.array(owner)) for name in keep]
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), *copied], schema.names)
+        if not remember:
+            _encoders[tokenizer].known = {}
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(cut, schema)
 
