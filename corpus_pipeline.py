@@ -47,7 +47,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document that is read twice has the pieces of both readings, told apart by ``reading``.
     """
     docs = docs.withColumn("reading", F.monotonically_increasing_id())
-    return packing.pack(packing.document_pieces(docs, default_tokenizer(), with_ids=True, keep=("reading", "lang", "source")))
+    pieces = packing.document_pieces(docs, default_tokenizer(), with_ids=True, keep=("reading", "lang", "source"), remember=False)
+    return packing.pack(pieces)
 
 
 STAGES = [
