@@ -147,10 +147,28 @@ def test_model_learns_word_order(spark):
     assert unseen[0] > 0.6 * unseen[1]
 
 
+def _small_model(units: int = 50) -> language_model.LanguageModel:
+    keys = np.sort(np.random.default_rng(0).integers(0, 2**63, units - 32).astype(np.uint64))
+    cut = np.array([0, 7, 20, 21, units])
+    return language_model.LanguageModel(keys, np.arange(32, units), np.arange(32), np.arange(1.0, units + 1), cut, 1000, units)
+
+
 def test_class_probabilities_sum_to_one():
-    counts = np.random.default_rng(0).integers(0, 5, language_model.CLASSES**3)
-    chance = 10 ** language_model._fit(counts, steps=20).astype(float).reshape(-1, language_model.CLASSES)
-    assert np.allclose(chance.sum(1), 1, atol=1e-4)
+    model = _small_model()
+    triples = np.stack([x.ravel() for x in np.meshgrid(*[np.arange(50)] * 3, indexing="ij")])
+    weights, squares = model.untrained(), np.ones(2 * 50 + 4 + 2 * language_model.SIZE, np.float32)
+    language_model._train(model, weights, squares, np.random.default_rng(1).integers(0, 50, (3, 40_000)), np.random.default_rng(2))
+    model.weights = weights
+    chance = 10 ** model.log10_chances(triples).reshape(50, -1)
+    assert np.allclose(chance.sum(0), 1, atol=1e-4)
+
+
+def test_model_tells_many_words_apart_by_the_word_before(spark):
+    draw = random.Random(3)  # 300 pairs of made-up words with the same ending, all about as frequent
+    texts = [" ".join(f"a{i}xx b{i}xx" for i in draw.choices(range(300), k=100)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, i % 4 == 0) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    unseen = language_model.score_texts(docs).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert unseen[0] > 0.8 * unseen[1]
 
 
 def test_highest_products_match_all_pairs(spark):
