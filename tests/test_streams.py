@@ -1,8 +1,11 @@
 """Stream jobs give the one-batch result however their input is cut, repeated and restarted."""
 
 import datetime as dt
+import json
 import os
 import shutil
+import subprocess
+import sys
 
 import pandas as pd
 import pytest
@@ -81,3 +84,35 @@ def test_silence_alarm_is_open_until_the_checkpoint_reports_again(spark, tmp_pat
     _records(spark, [("0001", 20), ("0003", 4)]).coalesce(1).write.mode("append").parquet(feed)
     assert run() == [("0001", at(0), at(8)), ("0001", at(8), at(20)), ("0002", at(7), None), ("0003", at(7), None)]
     assert alarms(2) == [("0002", at(7)), ("0003", at(7))] and run() == run()
+
+
+# Runs by itself, for a session that logs its plans. The passes are made up.
+TOPIC_RUN = """
+import sys
+from pyspark.sql import SparkSession
+from wayfarer.plans.stream_jobs import write_pass_topic
+conf = {"spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.compress": "false",
+        "spark.eventLog.dir": f"file://{sys.argv[1]}/log", "spark.driver.host": "127.0.0.1"}
+spark = SparkSession.builder.master("local[2]").config(map=conf).getOrCreate()
+spark.range(2000).selectExpr(
+    "date '2026-03-01' as date", "if(id % 50 = 0, null, string(id % 40)) as monitor_id", "'1' as camera_id", "string(id) as car",
+    "timestamp '2026-03-01 08:00:00' as action_time", "int(id) as speed", "'1' as road_id", "'1' as area_id",
+).write.parquet(f"{sys.argv[1]}/road_passes.parquet")
+write_pass_topic(spark, sys.argv[1], out=f"{sys.argv[1]}/topic")
+assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+spark.stop()
+"""
+
+
+def test_topic_records_are_written_without_sorting_a_task(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    subprocess.run([sys.executable, "-c", TOPIC_RUN, str(tmp_path)], check=True, cwd=os.path.dirname(os.path.dirname(__file__)))
+    stored = spark.read.parquet(str(tmp_path / "topic"))
+    assert stored.columns == ["topic", "record_key", "value", "topic_partition"]
+    assert stored.select("value").distinct().count() == stored.count() == 2000
+    assert stored.where(F.col("topic_partition") != F.pmod(F.hash("record_key"), F.lit(6))).count() == 0
+    events = [line for log in (tmp_path / "log").rglob("*") if log.is_file() for line in log.read_text().splitlines()]
+    plans = [line for line in events if "physicalPlanDescription" in line and "/topic" in line and "InsertIntoHadoopFs" in line]
+    assert plans and not any("Sort" in plan for plan in plans)
+    peaks = [json.loads(line)["Task Metrics"]["Peak Execution Memory"] for line in events if '"SparkListenerTaskEnd"' in line]
+    assert max(peaks) == 0

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wayfarer.operators.text import word_count as batch_word_totals
 from wayfarer.operators.traffic import passes_for_cars
 from wayfarer.session import run_folder, use_utc
+from wayfarer.sources.sinks import write_folders
 from wayfarer.sources.tables import read_table
 from wayfarer.sources.text import landed
 from wayfarer.streaming import jobs as S
@@ -232,7 +233,7 @@ def write_pass_topic(spark: SparkSession, root: str, out: str | None = None, ser
     else:
         path = out or run_folder(spark, "write_pass_topic")
         keyed = records.withColumn("topic_partition", F.pmod(F.hash("record_key"), F.lit(partitions)))
-        keyed.write.mode("overwrite").partitionBy("topic_partition").parquet(path)
+        write_folders(keyed, path, "topic_partition", partitions)
     records.show(5, truncate=False)
     return records
 

@@ -33,3 +33,19 @@ def append_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 500, **pr
     """Append rows to a database table in batches of ``batch_size``."""
     (df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
      .option("batchsize", batch_size).options(**props).save())
+
+
+def write_folders(df: DataFrame, path: str, column: str, folders: int) -> None:
+    """Replace ``path`` with Parquet files in one folder for each of the ``folders`` values of ``column``.
+
+    Each task keeps a file open for every folder, with small row groups. By default Spark sorts all
+    rows of a task by ``column`` first, in memory that grows with the task. With more values than
+    ``folders``, rows of the further ones are still sorted.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(key)
+    conf.set(key, str(folders))
+    try:
+        df.write.mode("overwrite").option("parquet.block.size", 16 << 20).partitionBy(column).parquet(path)
+    finally:
+        conf.set(key, before)
