@@ -171,6 +171,17 @@ def test_model_tells_many_words_apart_by_the_word_before(spark):
     assert unseen[0] > 0.8 * unseen[1]
 
 
+def test_a_full_tokenizer_cache_keeps_the_words_met_first():
+    from wayfarer.llm.jobs import default_tokenizer
+
+    encoder = packing.WordEncoder(default_tokenizer())
+    encoder.encode(["the cat and the dog"])
+    encoder.encode(["some other words, met later on"])
+    text = "the cat and some new words"
+    assert encoder.encode([text], remembered=8) == [encoder._ids(text).tobytes()]
+    assert {"the", "cat", "and", "dog"} <= set(encoder.known) and "later" not in encoder.known
+
+
 def test_highest_products_match_all_pairs(spark):
     draw = np.random.default_rng(5)
     v = np.concatenate([draw.normal(0, 1, (300, 8)), np.repeat(draw.normal(0, 1, (1, 8)), 40, 0), np.zeros((3, 8))])

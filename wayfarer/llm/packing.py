@@ -25,8 +25,8 @@ from wayfarer.llm.texts import slices
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 20_000
-#: Words whose ids a Python worker remembers; it starts anew when there are more.
-CACHED_WORDS = 500_000
+#: Words whose ids a Python worker remembers; with more, it keeps the half met first.
+CACHED_WORDS = 1_000_000
 #: Signs that can stand around a word without changing its tokens; an apostrophe can.
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -92,10 +92,11 @@ class WordEncoder:
             elif word not in self.known:
                 self.known[word] = self._ids(word).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str], remembered: int = CACHED_WORDS) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
+        if len(self.known) > remembered:  # frequent words are met early, so the newest ones go
+            for _ in range(len(self.known) - remembered // 2):
+                self.known.popitem()
         split = [None if any(u in t for u in self.unsplit) else t.encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
         if new := set().union(*filter(None, split)).difference(self.known):
             self._learn_all(new)
@@ -115,11 +116,12 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int
     around, which halves what is moved between machines; ``pack`` turns it into an array<int>. A
     null or empty text has the end id alone. Repeated rows each give their own pieces. ``tokenizer`` is
     a file every executor can read. With ``remember`` a Python worker keeps the words it has met
-    for its next task, about 100 MB; without, it frees them after each, for jobs with other work to follow.
+    for its next task, about 200 MB; without, it keeps half as many and frees them after each, for jobs with
+    other work to follow.
     """
     tail = array("I", [end_id]).tobytes()
     docs = docs.select("doc_id", "text", *keep)
-    short = vocabulary <= 1 << 16
+    short, remembered = vocabulary <= 1 << 16, CACHED_WORDS if remember else CACHED_WORDS // 2
     schema = StructType([*StructType.fromDDL(_PIECES + (f", ids array<{'smallint' if short else 'int'}>" if with_ids else "")), *docs.schema[2:]])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +131,7 @@ def document_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int
             for part in slices(batch):
                 rows, owner = [], []
                 texts = [t or "" for t in part.column("text").to_pylist()]
-                for i, (doc_id, ids) in enumerate(zip(part.column("doc_id").to_pylist(), _encoders[tokenizer].encode(texts), strict=True)):
+                for i, (doc_id, ids) in enumerate(zip(part.column("doc_id").to_pylist(), _encoders[tokenizer].encode(texts, remembered), strict=True)):
                     ids += tail
                     for at in range(0, len(ids), 4 * size):
                         piece = ids[at : at + 4 * size]
